@@ -54,6 +54,13 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(_col(text), WORD_SEPARATORS, -1), "")
 
 
+def has_word(text: Column | str, keep: str = KEEP_UNDERSCORE) -> Column:
+    """True when the cleaned text (specials blanked or deleted) holds at least one word: a
+    kept character that is not a separator (Hangul syllable, ASCII letter or digit, VT, or a
+    ``keep`` character). A regex search, far cheaper than cleaning and splitting."""
+    return _col(text).rlike("[가-힣0-9a-zA-Z\\x0B" + _escape_for_class(keep) + "]")
+
+
 def char_count_kept(text: Column | str) -> Column:
     """The text with every character outside the character count's kept set deleted."""
     return F.regexp_replace(_col(text), "[^" + CHAR_COUNT_KEPT + "]", "")

@@ -30,11 +30,12 @@ def rank_desc(
 
 
 def collapse_ties(
-    df: DataFrame, label: str, measure: str, by: Sequence[str] = ()
+    df: DataFrame, label: str, measure: str, by: Sequence[str] = (), extra: Sequence[str] = ()
 ) -> DataFrame:
     """Keeps one row per distinct measure (per group): the greatest label in byte order.
-    The other labels sharing that measure are dropped."""
-    return df.groupBy(*by, measure).agg(F.max(label).alias(label))
+    The other labels sharing that measure are dropped. ``extra`` columns must be functions of
+    the measure (such as a share of a fixed total) and are carried along."""
+    return df.groupBy(*by, measure, *extra).agg(F.max(label).alias(label))
 
 
 def ranked_collapsed(
@@ -43,12 +44,13 @@ def ranked_collapsed(
     measure: str,
     by: Sequence[str] = (),
     name: str = "rank",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Collapses equal measures to their greatest label, then numbers the survivors 1, 2, ...
-    from the largest measure down. Columns: by..., label, measure, rank."""
-    collapsed = collapse_ties(df, label, measure, by)
+    from the largest measure down. Columns: by..., label, measure, extra..., rank."""
+    collapsed = collapse_ties(df, label, measure, by, extra)
     w = Window.partitionBy(*by).orderBy(_desc(measure))
-    return collapsed.select(*by, label, measure, F.row_number().over(w).alias(name))
+    return collapsed.select(*by, label, measure, *extra, F.row_number().over(w).alias(name))
 
 
 def top_k_with_ties(

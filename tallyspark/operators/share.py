@@ -1,8 +1,10 @@
 """Percentage shares of a total.
 
-The grand total is a scalar subquery (``DataFrame.scalar()``): Spark runs the one-row
-aggregate once and inlines its value, so no join and nothing passes through the driver.
-Per-group totals are a window sum over already aggregated rows, partitioned by the group.
+Shares are taken over aggregated rows - one per color, state or label - so the total is a
+window sum over those rows: no second scan of the input and no driver round trip. With no
+grouping the window holds every aggregated row in one task, which is meant for key domains
+of bounded size (colors, states, months). For a total over large inputs, compute it as a
+one-row DataFrame and use ``share_of``, which inlines it as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -15,29 +17,28 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numbers import percent
 
 
+def share_within(
+    df: DataFrame, n: str, by: Sequence[str] = (), name: str = "pct", total_name: str | None = None
+) -> DataFrame:
+    """Adds ``name`` = percent(n, sum of n within the row's group; all rows when ``by`` is
+    empty). Rows of a group whose total is zero are dropped."""
+    group_total = F.sum(F.col(n)).over(Window.partitionBy(*by))
+    out = df.withColumn("__group_total", group_total).where(F.col("__group_total") != 0)
+    out = out.withColumn(name, percent(F.col(n), F.col("__group_total")))
+    if total_name:
+        return out.withColumnRenamed("__group_total", total_name)
+    return out.drop("__group_total")
+
+
 def share_of_total(df: DataFrame, n: str = "n", name: str = "pct") -> DataFrame:
     """Adds ``name`` = percent(n, sum of n over all rows). A zero total gives no rows."""
-    total = df.select(F.sum(F.col(n))).scalar()
-    return df.where(total != 0).withColumn(name, percent(F.col(n), total))
+    return share_within(df, n, (), name)
 
 
 def share_of(df: DataFrame, n: str, total: DataFrame, name: str = "pct") -> DataFrame:
-    """Adds ``name`` = percent(n, the single value of the one-row, one-column ``total``).
-    Rows are dropped when the total is NULL or zero."""
+    """Adds ``name`` = percent(n, the single value of the one-row, one-column ``total``),
+    evaluated once as a scalar subquery. Rows are dropped when the total is NULL or zero."""
     t = total.scalar()
-    return df.where(t.isNotNull() & (t != 0)).withColumn(name, percent(F.col(n), t))
-
-
-def share_within(
-    df: DataFrame, n: str, by: Sequence[str], name: str = "pct", total_name: str | None = None
-) -> DataFrame:
-    """Adds ``name`` = percent(n, sum of n within the row's group). Intended for aggregated
-    rows, so each window partition holds one row per key of a group."""
-    group_total = F.sum(F.col(n)).over(Window.partitionBy(*by))
-    out = df.withColumn("__group_total", group_total)
-    out = out.withColumn(name, percent(F.col(n), F.col("__group_total")))
-    if total_name:
-        out = out.withColumnRenamed("__group_total", total_name)
-    else:
-        out = out.drop("__group_total")
-    return out
+    return df.withColumn("__total", t).where(F.col("__total") != 0).withColumn(
+        name, percent(F.col(n), F.col("__total"))
+    ).drop("__total")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.hours import hour_of, in_hours, is_night
 from tallyspark.operators.aggregate import count_by, count_with_total
 from tallyspark.operators.rank import rank_desc, ranked_collapsed, top_k_with_ties
-from tallyspark.operators.share import share_of, share_of_total, share_within
+from tallyspark.operators.share import share_of_total, share_within
 
 UNKNOWN_COLOR = "0"
 
@@ -66,9 +66,14 @@ def night_color_share(accidents: DataFrame) -> DataFrame:
 def night_color_share_collapsed(accidents: DataFrame) -> DataFrame:
     """(color, n, pct, rank) where colors with equal counts collapse to the greatest color.
     The total is taken before collapsing, so lost colors stay in the denominator."""
-    collapsed = ranked_collapsed(night_color_totals(accidents), "color", "n")
-    total = night_color_totals(accidents).select(F.sum("n"))
-    return share_of(collapsed, "n", total, "pct").select("color", "n", "pct", "rank")
+    return collapsed_shares(night_color_totals(accidents), "color", "n")
+
+
+def collapsed_shares(counts: DataFrame, label: str, n: str) -> DataFrame:
+    """(label, n, pct, rank) from per-label counts: shares of the total of all counts, then
+    one row per distinct count (the greatest label), ranked 1, 2, ... from the largest."""
+    shares = share_of_total(counts, n, "pct")
+    return ranked_collapsed(shares, label, n, by=(), extra=["pct"]).select(label, n, "pct", "rank")
 
 
 def color_counts_in_hours(accidents: DataFrame, start: int, end: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import month_piece, year_piece
 from tallyspark.operators.aggregate import count_by, count_with_total
 from tallyspark.operators.rank import ranked_collapsed
-from tallyspark.operators.share import share_of
+from tallyspark.plans.accidents import collapsed_shares
 from tallyspark.sources.feeds import (
     ACCIDENT_RECORD_COLUMNS,
     INCIDENT_RECORD_COLUMNS,
@@ -161,9 +161,7 @@ def night_color_share_from_lines(lines: DataFrame, policy: str = "fail") -> Data
     """(color, n, pct, rank): shares of the night total, equal counts collapsed to the
     greatest color; collapsed colors stay in the denominator."""
     counts = count_by(night_colors_from_lines(lines, policy), ["color"], "n")
-    ranked = ranked_collapsed(counts, "color", "n")
-    total = counts.select(F.sum("n"))
-    return share_of(ranked, "n", total, "pct").select("color", "n", "pct", "rank")
+    return collapsed_shares(counts, "color", "n")
 
 
 def night_color_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:

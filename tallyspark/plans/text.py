@@ -17,6 +17,7 @@ from tallyspark.functions.text import (
     blank_special,
     char_count_kept,
     code_points,
+    has_word,
     strip_special,
     words,
 )
@@ -122,8 +123,10 @@ def char_count_per_doc(lines: DataFrame) -> DataFrame:
 
 
 def doc_words(lines: DataFrame) -> DataFrame:
-    """(doc_id, word) with one row per word occurrence."""
-    return lines.select("doc_id", F.explode(word_column("text")).alias("word"))
+    """(doc_id, word) with one row per word occurrence (lines without a document are left
+    out)."""
+    rows = lines.where(F.col("doc_id").isNotNull())
+    return rows.select("doc_id", F.explode(word_column("text")).alias("word"))
 
 
 def doc_word_counts(lines: DataFrame) -> DataFrame:
@@ -172,11 +175,18 @@ def top_words_per_doc(lines: DataFrame, k: int = 5) -> DataFrame:
 
 def tfidf_top_terms(lines: DataFrame, k: int = 3) -> DataFrame:
     """(doc_id, word, score, rank): the k words of each document with the highest
-    tf * idf, where tf = n / words in the document and idf = ln(D / df)."""
+    tf * idf, where tf = n / words in the document and idf = ln(D / df).
+
+    The (doc, word) counts feed three branches (document lengths, document frequencies and
+    the scored rows); they are written identically so that Spark reuses one exchange and the
+    text is tokenized once. The document-frequency join is left to the planner: adaptive
+    execution broadcasts a small vocabulary and splits a skewed word otherwise.
+    """
     per_doc = doc_word_counts(lines)
     doc_len = per_doc.groupBy("doc_id").agg(F.sum("n").alias("doc_words"))
-    df_counts = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    docs = doc_len.select(F.count(F.lit(1))).scalar()
+    df_counts = per_doc.groupBy("word").agg(F.count(F.when(F.col("n") > 0, 1)).alias("df"))
+    with_words = lines.where(F.col("doc_id").isNotNull() & has_word(F.col("text")))
+    docs = with_words.select(F.count_distinct("doc_id")).scalar()
     scored = per_doc.join(doc_len, "doc_id").join(df_counts, "word")
     score = (F.col("n") / F.col("doc_words")) * F.log(docs.cast("double") / F.col("df"))
     scored = scored.select("doc_id", "word", score.alias("score"))
