@@ -18,3 +18,4 @@ top_colors_per_district = table_job("accidents", plan.top_colors_per_district, k
 unknown_color_rate_by_hour = table_job("accidents", plan.unknown_color_rate_by_hour)
 night_color_share_by_year = table_job("accidents", plan.night_color_share_by_year)
 dedupe_accidents = table_job("accidents", plan.dedupe_accidents)
+night_injuries_by_road_type = table_job("accidents", plan.night_injuries_by_road_type)

@@ -28,6 +28,7 @@ rolling_30day_state_casualties = table_job("incidents", plan.rolling_30day_state
 monthly_change_by_state = table_job("incidents", plan.monthly_change_by_state)
 year_over_year_state_growth = table_job("incidents", plan.year_over_year_state_growth)
 report_delay_by_year = table_job("incidents", plan.report_delay_by_year)
+state_report_lateness = table_job("incidents", plan.state_report_lateness)
 casualties_by_state_latest = table_job("incidents", plan.casualties_by_state_latest)
 zero_casualty_incidents_by_state = table_job("incidents", plan.zero_casualty_incidents_by_state)
 deadliest_incidents_per_state = table_job("incidents", plan.deadliest_incidents_per_state, k=5)

@@ -152,6 +152,22 @@ def night_color_share_by_year(accidents: DataFrame) -> DataFrame:
     return share_within(count_by(rows, ["year", "color"], "n"), "n", ["year"], "pct")
 
 
+def night_injuries_by_road_type(accidents: DataFrame) -> DataFrame:
+    """(road_type, weather, night, accidents, injured, injured_per_accident): where accidents
+    hurt most, night against day. Each accident counts once (copies of a delivery share the
+    accident_id); rows without a valid hour or with a NULL road type or weather are left out,
+    and a NULL injured count adds 0."""
+    once = accidents.select("accident_id", "acc_time", "road_type", "weather", "injured").dropDuplicates(
+        ["accident_id"]
+    )
+    rows = with_hour(once).where(F.col("road_type").isNotNull() & F.col("weather").isNotNull())
+    per = rows.groupBy("road_type", "weather", is_night("hour").alias("night")).agg(
+        F.count(F.lit(1)).alias("accidents"),
+        F.sum(F.coalesce(F.col("injured").cast("long"), F.lit(0))).alias("injured"),
+    )
+    return per.withColumn("injured_per_accident", F.col("injured") / F.col("accidents"))
+
+
 ACCIDENT_COLUMNS = [
     "accident_id", "acc_time", "acc_date", "district", "road_type", "weather", "vehicle_type",
     "vehicle_color", "injured", "reported_at",

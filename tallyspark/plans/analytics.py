@@ -37,7 +37,7 @@ def distinct_cities_per_state_approx(incidents: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def incident_hotspot_clusters(incidents: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 30) -> DataFrame:
+def incident_hotspot_clusters(incidents: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 20) -> DataFrame:
     """(cluster, center_latitude, center_longitude, incidents, casualties): k-means clusters
     of incident locations (latest report of each incident with both coordinates), with each
     cluster's size and casualties (a NULL count adds 0).

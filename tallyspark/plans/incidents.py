@@ -99,6 +99,35 @@ def casualties_by_state_year(incidents: DataFrame) -> DataFrame:
     )
 
 
+KEY_COLUMNS = ("year", "month", "state")
+
+
+def casualties_by(incidents: DataFrame, by: str) -> DataFrame:
+    """(key, casualties) for ``by`` in 'year', 'month' or 'state' (a leading '-' is
+    accepted, as on the original command line); any other key is refused."""
+    key = by[1:] if by.startswith("-") else by
+    if key == "year":
+        return casualties_by_year(incidents)
+    if key == "month":
+        return casualties_by_month(incidents)
+    if key == "state":
+        return casualties_by_state(incidents)
+    raise ValueError(f"key must be one of {KEY_COLUMNS}, not {by!r}")
+
+
+def casualties_ranked(incidents: DataFrame, by: str, ties: str = "keep") -> DataFrame:
+    """(key, casualties, rank) by descending casualties. ``ties='keep'`` keeps every key with
+    shared ranks; ``ties='collapse'`` keeps one key per distinct total (the greatest), as the
+    original ranking job did."""
+    totals = casualties_by(incidents, by)
+    key = totals.columns[0]
+    if ties == "keep":
+        return rank_desc(totals, "casualties")
+    if ties == "collapse":
+        return ranked_collapsed(totals, key, "casualties")
+    raise ValueError(f"ties must be 'keep' or 'collapse', not {ties!r}")
+
+
 def casualties_month_ranked(incidents: DataFrame) -> DataFrame:
     """Months by descending total, every month kept; equal totals share a rank."""
     return rank_desc(casualties_by_month(incidents), "casualties")
@@ -249,6 +278,27 @@ def report_delay_by_year(incidents: DataFrame, late_hours: float = 720.0) -> Dat
     )
 
 
+def state_report_lateness(incidents: DataFrame, late_hours: float = 720.0) -> DataFrame:
+    """(state_key, reports, late_reports, late_pct, mean_delay_hours): how late each folded
+    state's reports arrive after the incident's day (midnight UTC). Reports need a real
+    yyyy-MM-dd date and a non-blank state; every report counts, corrections included.
+    late_pct is rounded like the shares."""
+    rows = incidents.select(
+        state_key("state").alias("state_key"), strict_date("incident_date").alias("day"), "reported_at"
+    ).where(F.col("state_key").isNotNull() & F.col("day").isNotNull())
+    delay_micros = F.unix_micros("reported_at") - F.unix_date("day").cast("long") * 86_400_000_000
+    rows = rows.withColumn("delay", delay_micros / 3_600_000_000.0)
+    per = rows.groupBy("state_key").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(F.col("delay") > late_hours, 1)).alias("late_reports"),
+        F.avg("delay").alias("mean_delay_hours"),
+    )
+    return per.select(
+        "state_key", "reports", "late_reports",
+        percent(F.col("late_reports"), F.col("reports")).alias("late_pct"), "mean_delay_hours",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Each incident once, through its latest report
 # ---------------------------------------------------------------------------------------------

@@ -8,11 +8,14 @@ malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import field, split_fields
 from tallyspark.functions.numbers import strict_int
+from tallyspark.sources.lines import read_lines
 
 
 def parse_saved_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -36,3 +39,21 @@ def valid_saved_lines(lines: DataFrame, policy: str = "drop", value: str = "valu
             "measure", F.when(F.col("valid"), F.col("measure")).otherwise(F.raise_error(message))
         )
     raise ValueError(f"policy must be 'drop' or 'fail', not {policy!r}")
+
+
+def read_saved_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Saved result files as rows (run_name, line_no, value). run_name is the name of the
+    folder holding the file (one result folder is one run). line_no increases with the
+    position of a line within the piece of the file one task reads; it only serves to pick
+    the last of several total lines, and needs no ordering step, so reading stays parallel."""
+    lines = read_lines(spark, paths)
+    run = F.element_at(F.split(F.col("file_name"), "/"), -2)
+    return lines.select(
+        run.alias("run_name"), F.monotonically_increasing_id().alias("line_no"), "value"
+    )
+
+
+def read_totals(spark: SparkSession, paths: str | Iterable[str], policy: str = "drop") -> DataFrame:
+    """Saved ``label<TAB>integer`` files as (run_name, label, measure), for a second stage
+    such as ranking; malformed lines are dropped or fail per ``policy``."""
+    return valid_saved_lines(read_saved_lines(spark, paths), policy).select("run_name", "label", "measure")

@@ -316,3 +316,31 @@ def test_write_pairs_is_unquoted_unpadded_and_refuses_existing_paths(spark, tmp_
         assert fh.read() == '"hi"\t50.0\nb\t14.29\n'
     with pytest.raises(Exception):
         write_pairs(df, out, "label", "pct", [F.col("pct").desc()])
+
+
+def test_saved_totals_round_trip_through_files(spark, tmp_path):
+    from tallyspark.plans.saved_totals import rank_saved_totals
+    from tallyspark.sources.saved import read_saved_lines, read_totals
+
+    totals = spark.createDataFrame([("Ohio", 4), ("Texas", 7), ("Utah", 4)], "state string, casualties bigint")
+    out = str(tmp_path / "state_run")
+    write_pairs(totals, out, "state", "casualties", [F.col("state")])
+    back = {(r.run_name, r.label, r.measure) for r in read_totals(spark, out).collect()}
+    assert back == {("state_run", "Ohio", 4), ("state_run", "Texas", 7), ("state_run", "Utah", 4)}
+    ranked = rank_saved_totals(read_saved_lines(spark, out))
+    assert [(r.label, r.measure, r.rank) for r in ranked.orderBy("rank").collect()] == [("Texas", 7, 1), ("Utah", 4, 2)]
+
+
+def test_generic_ranking_api(spark):
+    from tallyspark.plans.incidents import casualties_ranked
+
+    rows = [(i, d, s, 0, k) for i, (d, s, k) in enumerate(
+        [("2013-01-05", "Ohio", 4), ("2013-02-10", "Texas", 2), ("2014-01-20", "Texas", 5),
+         ("2014-03-01", "Utah", 4), ("2018-03-31", "Iowa", 0), ("2018-02-14", "New York", 2)])]
+    df = spark.createDataFrame(rows, "incident_id bigint, incident_date string, state string, n_killed int, n_injured int")
+    keep = casualties_ranked(df, "-month", "keep")
+    assert {(r.month, r.casualties, r.rank) for r in keep.collect()} == {("01", 9, 1), ("02", 4, 2), ("03", 4, 2)}
+    collapse = casualties_ranked(df, "month", "collapse")
+    assert {(r.month, r.casualties, r.rank) for r in collapse.collect()} == {("01", 9, 1), ("03", 4, 2)}
+    with pytest.raises(ValueError):
+        casualties_ranked(df, "-city")
