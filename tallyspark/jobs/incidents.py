@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.jobs._base import table_job
 from tallyspark.plans import incidents as plan
 from tallyspark.session import new_run_dir
-from tallyspark.sources.sinks import write_table
+from tallyspark.sources.sinks import read_current_version, write_table, write_version
 from tallyspark.sources.tables import read_table
 
 casualties_by_year = table_job("incidents", plan.casualties_by_year)
@@ -48,8 +48,8 @@ def quarantine_incident_reports(spark: SparkSession, tables_dir: str, output: st
 
 
 def clean_incidents_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Builds the cleaned incident table and writes it to ``output``, replacing what was
-    there; returns the written table."""
+    """Builds the cleaned incident table as a new version of the table at ``output``, which
+    replaces the previous contents for every reader, and returns the current version."""
     output = output or new_run_dir(spark, "clean_incidents_table")
-    write_table(plan.clean_incidents_table(read_table(spark, tables_dir, "incidents")), output, mode="overwrite")
-    return spark.read.parquet(output)
+    write_version(plan.clean_incidents_table(read_table(spark, tables_dir, "incidents")), output)
+    return read_current_version(spark, output)

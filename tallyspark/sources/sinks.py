@@ -7,9 +7,11 @@ written unpadded (``50.0``). By default the target must not exist yet.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,3 +46,28 @@ def write_pairs(
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes a result table as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+VERSION_LOG = "_versions"
+
+
+def write_version(df: DataFrame, table_dir: str) -> str:
+    """Replaces a table's contents without deleting anything: the rows go to a new folder
+    ``<table_dir>/v=<version>`` and, once written, the version is appended to the table's
+    version log. Readers of ``read_current_version`` switch to it only then, so a failed
+    write leaves the previous version current. Returns the version."""
+    spark = df.sparkSession
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/v={version}")
+    log = spark.createDataFrame([(version,)], "version string")
+    log.write.mode("append").json(f"{table_dir.rstrip('/')}/{VERSION_LOG}")
+    return version
+
+
+def read_current_version(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest completely written version of a table written with ``write_version``."""
+    log = spark.read.schema("version string").json(f"{table_dir.rstrip('/')}/{VERSION_LOG}")
+    current = log.agg(F.max("version")).first()[0]
+    if current is None:
+        raise FileNotFoundError(f"no version of {table_dir} has been written")
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/v={current}")

@@ -2,8 +2,8 @@
 
 A streaming query with a checkpoint replays a micro-batch after a failure with the same batch
 id and the same rows. Writing each batch to its own folder ``<table>/batch_id=<id>`` with mode
-overwrite therefore makes the write exactly-once: a replay replaces the folder with identical
-content. Readers see the union of the batch folders (``batch_id`` becomes a column through
+overwrite therefore makes the write exactly-once: a replay replaces the folder - written by an
+earlier attempt of the same batch, and by nothing else - with identical content. Readers see the union of the batch folders (``batch_id`` becomes a column through
 partition discovery) and reduce it:
 
 * ``read_appended``: append-only results (finalized windows, ingested records) - every row;
@@ -44,7 +44,7 @@ def init_table(spark: SparkSession, table_dir: str, schema: StructType) -> None:
     """Creates the table with an empty placeholder batch (id -1) holding the schema, so that
     readers work before the first micro-batch has written anything."""
     placeholder = batch_path(table_dir, -1)
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(placeholder)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(placeholder)
 
 
 def _read_batches(spark: SparkSession, table_dir: str) -> DataFrame:

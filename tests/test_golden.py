@@ -344,3 +344,14 @@ def test_generic_ranking_api(spark):
     assert {(r.month, r.casualties, r.rank) for r in collapse.collect()} == {("01", 9, 1), ("03", 4, 2)}
     with pytest.raises(ValueError):
         casualties_ranked(df, "-city")
+
+
+def test_versioned_table_replaces_contents_without_deleting(spark, tmp_path):
+    from tallyspark.sources.sinks import read_current_version, write_version
+
+    table = str(tmp_path / "table")
+    first = write_version(spark.createDataFrame([(1,)], "x int"), table)
+    second = write_version(spark.createDataFrame([(2,), (3,)], "x int"), table)
+    assert first < second
+    assert sorted(r.x for r in read_current_version(spark, table).collect()) == [2, 3]
+    assert os.path.isdir(os.path.join(table, f"v={first}"))
