@@ -54,6 +54,11 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(_col(text), WORD_SEPARATORS, -1), "")
 
 
+def tokens(text: Column | str) -> Column:
+    """One row per word when used in a select: ``explode(words(text))``."""
+    return F.explode(words(text))
+
+
 def has_word(text: Column | str, keep: str = KEEP_UNDERSCORE) -> Column:
     """True when the cleaned text (specials blanked or deleted) holds at least one word: a
     kept character that is not a separator (Hangul syllable, ASCII letter or digit, VT, or a

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.hours import hour_of, in_hours, is_night
 from tallyspark.operators.aggregate import count_by, count_with_total
+from tallyspark.operators.filters import drop_unknown
 from tallyspark.operators.rank import rank_desc, ranked_collapsed, top_k_with_ties
 from tallyspark.operators.share import share_of_total, share_within
 
@@ -42,7 +43,7 @@ def _known_color() -> Column:
 
 def night_rows(accidents: DataFrame) -> DataFrame:
     """Counted night rows: valid night hour and a known color, as ``color``."""
-    rows = with_hour(accidents).where(is_night("hour") & _known_color())
+    rows = drop_unknown(with_hour(accidents).where(is_night("hour")), "vehicle_color", UNKNOWN_COLOR)
     return rows.withColumnRenamed("vehicle_color", "color")
 
 

@@ -102,6 +102,19 @@ def casualties_by_state_year(incidents: DataFrame) -> DataFrame:
 KEY_COLUMNS = ("year", "month", "state")
 
 
+def group_key(by: str) -> Column:
+    """The grouping key column for 'year', 'month' or 'state' (a leading '-' is accepted);
+    any other key is refused before anything is read."""
+    key = by[1:] if by.startswith("-") else by
+    if key == "year":
+        return year_piece("incident_date").alias("year")
+    if key == "month":
+        return month_piece("incident_date").alias("month")
+    if key == "state":
+        return F.col("state").alias("state")
+    raise ValueError(f"key must be one of {KEY_COLUMNS}, not {by!r}")
+
+
 def casualties_by(incidents: DataFrame, by: str) -> DataFrame:
     """(key, casualties) for ``by`` in 'year', 'month' or 'state' (a leading '-' is
     accepted, as on the original command line); any other key is refused."""

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import percent
+from tallyspark.operators.filters import TOTAL_LABEL, drop_total_row
 from tallyspark.operators.rank import ranked_collapsed
 from tallyspark.sources.saved import valid_saved_lines
 
-TOTAL_LABEL = "total"
-
 
 def rank_saved_totals(lines: DataFrame, policy: str = "drop") -> DataFrame:
     """(run_name, label, measure, rank): each run's labels by descending measure, equal
@@ -35,7 +34,7 @@ def share_from_saved_counts(lines: DataFrame, policy: str = "drop") -> DataFrame
         .agg(F.max_by("measure", "line_no").alias("total"))
         .where(F.col("total") != 0)
     )
-    counts = valid.where(F.col("label") != TOTAL_LABEL).select(
+    counts = drop_total_row(valid, "label").select(
         "run_name", "label", F.col("measure").alias("n")
     )
     ranked = ranked_collapsed(counts, "label", "n", by=["run_name"])
@@ -49,7 +48,7 @@ def share_from_saved_counts(lines: DataFrame, policy: str = "drop") -> DataFrame
 def combine_saved_totals(lines: DataFrame, policy: str = "drop") -> DataFrame:
     """(kind, label, total, runs): measures summed over all runs of the same kind, with the
     number of runs contributing. 'total' lines are left out."""
-    valid = valid_saved_lines(lines, policy).where(F.col("label") != TOTAL_LABEL)
+    valid = drop_total_row(valid_saved_lines(lines, policy), "label")
     valid = valid.withColumn("kind", F.substring_index("run_name", "_", 1))
     per_run = valid.groupBy("kind", "label", "run_name").agg(F.sum("measure").alias("m"))
     return per_run.groupBy("kind", "label").agg(

@@ -22,6 +22,7 @@ from tallyspark.functions.text import (
     words,
 )
 from tallyspark.operators.aggregate import global_sum
+from tallyspark.operators.filters import at_least
 from tallyspark.operators.rank import top_k_with_ties
 
 CLEANINGS = ("none", "blank", "strip")
@@ -66,7 +67,7 @@ def word_count(
     exploded = lines.select(F.explode(word_column(text, cleaning, keep, case)).alias("word"))
     counts = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     if min_count is not None:
-        counts = counts.where(F.col("n") >= int(min_count))
+        counts = at_least(counts, "n", min_count)
     return counts
 
 

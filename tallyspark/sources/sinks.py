@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def pair_lines(df: DataFrame, label: str, value: str) -> Column:
+def pair_lines(label: str, value: str) -> Column:
     return F.concat(F.col(label).cast("string"), F.lit("\t"), F.col(value).cast("string"))
 
 
@@ -37,9 +37,9 @@ def write_pairs(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     if single_file:
         out = df.repartition(1).sortWithinPartitions(*order_cols)
-        out = out.select(pair_lines(out, label, value).alias("value"))
+        out = out.select(pair_lines(label, value).alias("value"))
     else:
-        out = df.orderBy(*order_cols).select(pair_lines(df, label, value).alias("value"))
+        out = df.orderBy(*order_cols).select(pair_lines(label, value).alias("value"))
     out.write.mode(mode).text(path)
 
 
