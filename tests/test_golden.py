@@ -355,3 +355,34 @@ def test_versioned_table_replaces_contents_without_deleting(spark, tmp_path):
     assert first < second
     assert sorted(r.x for r in read_current_version(spark, table).collect()) == [2, 3]
     assert os.path.isdir(os.path.join(table, f"v={first}"))
+
+
+def read_in_file_order(folder: str) -> list[str]:
+    """Lines of the part files of a result folder, taking the files in name order."""
+    lines = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    return lines
+
+
+def test_written_files_are_in_key_and_rank_order(spark, sf001, tmp_path):
+    from tallyspark.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "incident_lines")
+    out = str(tmp_path / "by_state")
+    feeds.casualty_totals_job(lines, out, "state", policy="drop")
+    first = read_in_file_order(out)
+    keys = [line.split("\t")[0].encode("utf-8") for line in first]
+    assert keys == sorted(keys) and len(keys) == len(set(keys)) > 10
+    ranked = [int(line.rsplit("\t", 1)[1]) for line in read_in_file_order(out + "/Rank")]
+    assert ranked == sorted(ranked, reverse=True) and len(ranked) == len(set(ranked))
+
+    acc_lines = read_table(spark, sf001, "accident_lines")
+    night = str(tmp_path / "night")
+    shares = feeds.night_color_job(acc_lines, night, policy="drop")
+    counts = read_in_file_order(night)
+    labels = [line.split("\t")[0].encode("utf-8") for line in counts]
+    assert labels == sorted(labels) and b"total" in labels
+    pct = [float(line.split("\t")[1]) for line in read_in_file_order(night + "Sort")]
+    assert pct == sorted(pct, reverse=True) and len(pct) == shares.count()
