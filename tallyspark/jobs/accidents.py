@@ -19,3 +19,4 @@ unknown_color_rate_by_hour = table_job("accidents", plan.unknown_color_rate_by_h
 night_color_share_by_year = table_job("accidents", plan.night_color_share_by_year)
 dedupe_accidents = table_job("accidents", plan.dedupe_accidents)
 night_injuries_by_road_type = table_job("accidents", plan.night_injuries_by_road_type)
+night_color_share_trend = table_job("accidents", plan.night_color_share_trend)

@@ -12,9 +12,10 @@ surrounding spaces and lower-cased).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.dates import strict_date
 from tallyspark.functions.hours import hour_of, in_hours, is_night
 from tallyspark.operators.aggregate import count_by, count_with_total
 from tallyspark.operators.filters import drop_unknown
@@ -169,6 +170,30 @@ def night_injuries_by_road_type(accidents: DataFrame) -> DataFrame:
     return per.withColumn("injured_per_accident", F.col("injured") / F.col("accidents"))
 
 
+def night_color_share_trend(accidents: DataFrame) -> DataFrame:
+    """(month, color_key, n, pct, previous_pct, change): each folded color's share of the
+    month's night accidents and its change from the preceding calendar month (NULL when the
+    color had no night accidents then). Months are 'yyyy-MM' of real yyyy-MM-dd dates; every
+    row counts, as in the other night shares. The lag window is partitioned by color over
+    aggregated monthly rows."""
+    rows = with_hour(accidents).where(is_night("hour"))
+    rows = rows.withColumn("color_key", color_key("vehicle_color")).where(F.col("color_key").isNotNull())
+    rows = rows.withColumn("month_start", F.trunc(strict_date("acc_date"), "month"))
+    rows = rows.where(F.col("month_start").isNotNull())
+    shares = share_within(count_by(rows, ["month_start", "color_key"], "n"), "n", ["month_start"], "pct")
+    prev = F.lag(F.struct("month_start", "pct")).over(Window.partitionBy("color_key").orderBy("month_start"))
+    shares = shares.withColumn("__prev", prev)
+    previous = F.when(F.col("__prev.month_start") == F.add_months("month_start", -1), F.col("__prev.pct"))
+    return shares.select(
+        F.date_format("month_start", "yyyy-MM").alias("month"),
+        "color_key",
+        "n",
+        "pct",
+        previous.alias("previous_pct"),
+        (F.col("pct") - previous).alias("change"),
+    )
+
+
 ACCIDENT_COLUMNS = [
     "accident_id", "acc_time", "acc_date", "district", "road_type", "weather", "vehicle_type",
     "vehicle_color", "injured", "reported_at",
