@@ -12,8 +12,6 @@ can have been dropped, because a row is dropped only when its window has closed.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ from tallyspark.functions.dates import strict_date
 from tallyspark.functions.numbers import casualties, casualties_or_zero
 from tallyspark.streaming.sinks import batch_writer, init_table, read_appended
 
+HOUR_MICROS = 3_600_000_000
+
 
 def run_append_query(windowed: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Starts ``windowed`` in append mode into ``output_dir``; see ``run_update_query``."""
@@ -84,10 +84,11 @@ def current_hourly_counts(spark: SparkSession, output_dir: str, source_rows: Dat
     back to the driver is the last closed window start.
     """
     closed = read_appended(spark, output_dir)
-    last = closed.agg(F.max("window_start")).first()[0]
+    last = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
     rows = source_rows
     if last is not None:
-        rows = rows.where(F.col("reported_at") >= F.lit(last + dt.timedelta(hours=1)))
+        # Epoch microseconds keep the bound exact whatever the session or local time zone.
+        rows = rows.where(F.col("reported_at") >= F.timestamp_micros(F.lit(last + HOUR_MICROS)))
     return closed.unionByName(hourly_report_windows(rows))
 
 

@@ -3,7 +3,9 @@ tables and the tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import io
 import os
 
 import pytest
@@ -131,7 +133,10 @@ def test_plans_stay_in_the_jvm_and_aggregate_before_shuffling(spark, sf001):
     for name in ["casualties_by_state", "word_count_clean", "night_color_counts", "tfidf_top_terms",
                  "casualties_by_state_latest", "rank_saved_totals", "deadliest_incidents_per_state"]:
         job = all_jobs()[name]
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            job(spark, sf001).explain()
+        plan = buffer.getvalue()
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
         assert "partial_" in plan, name
 
@@ -143,3 +148,19 @@ def test_job_runs_with_stable_schema(spark, data_root, name):
     odd = job(spark, os.path.join(data_root, "odd"))
     assert small.schema.simpleString() == odd.schema.simpleString()
     odd.collect()
+
+
+@pytest.mark.parametrize("name", ["report_delay_by_year", "rolling_30day_state_casualties", "casualties_by_weekday",
+                                  "streaming_hourly_report_counts", "streaming_daily_casualties_watermark",
+                                  "night_color_share_trend", "state_report_lateness"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001, name):
+    job = all_jobs()[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = job(spark, sf0001).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = job(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(shifted, utc, name)
