@@ -15,6 +15,7 @@ from tallyspark.session import new_run_dir
 from tallyspark.sources.feeds import (
     ACCIDENT_RECORD_COLUMNS,
     INCIDENT_RECORD_COLUMNS,
+    QUARANTINE_COLUMNS,
     parse_accident_lines as parse_accidents,
     parse_incident_lines as parse_incidents,
 )
@@ -23,9 +24,7 @@ from tallyspark.sources.tables import read_table
 
 def _write_parsed(spark, tables_dir, table, parse, columns, name, output):
     output = output or new_run_dir(spark, name)
-    records, quarantine = f"{output}/records", f"{output}/quarantine"
-    plan.write_parsed(parse(read_table(spark, tables_dir, table)), columns, records, quarantine)
-    return records, quarantine
+    return plan.write_parsed(parse(read_table(spark, tables_dir, table)), columns, output)
 
 
 def parse_incident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -33,28 +32,28 @@ def parse_incident_lines(spark: SparkSession, tables_dir: str, output: str | Non
     tables under ``output``, and returns the records table."""
     records, _ = _write_parsed(spark, tables_dir, "incident_lines", parse_incidents,
                                INCIDENT_RECORD_COLUMNS, "parse_incident_lines", output)
-    return spark.read.parquet(records)
+    return spark.read.parquet(records).select(*INCIDENT_RECORD_COLUMNS)
 
 
 def quarantine_incident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """As ``parse_incident_lines``, returning the quarantine table instead."""
     _, quarantine = _write_parsed(spark, tables_dir, "incident_lines", parse_incidents,
                                   INCIDENT_RECORD_COLUMNS, "quarantine_incident_lines", output)
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
 def parse_accident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Parses accident feed lines, writes records and quarantine, returns the records."""
     records, _ = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,
                                ACCIDENT_RECORD_COLUMNS, "parse_accident_lines", output)
-    return spark.read.parquet(records)
+    return spark.read.parquet(records).select(*ACCIDENT_RECORD_COLUMNS)
 
 
 def quarantine_accident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """As ``parse_accident_lines``, returning the quarantine table instead."""
     _, quarantine = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,
                                   ACCIDENT_RECORD_COLUMNS, "quarantine_accident_lines", output)
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
 def _totals_job(by: str):

@@ -19,13 +19,14 @@ from tallyspark.plans.accidents import collapsed_shares
 from tallyspark.sources.feeds import (
     ACCIDENT_RECORD_COLUMNS,
     INCIDENT_RECORD_COLUMNS,
+    QUARANTINE_COLUMNS,
     checked,
     parse_accident_lines,
     parse_incident_lines,
     quarantined,
     valid_records,
 )
-from tallyspark.sources.sinks import write_pairs, write_table
+from tallyspark.sources.sinks import write_pairs
 
 KEY_FLAGS = ("year", "month", "state")
 POLICIES = ("fail", "drop")
@@ -69,16 +70,27 @@ def accident_quarantine(lines: DataFrame) -> DataFrame:
     return quarantined(parse_accident_lines(lines))
 
 
-def write_parsed(parsed: DataFrame, columns: list[str], records_path: str, quarantine_path: str,
-                 mode: str = "errorifexists") -> None:
-    """Writes the valid records and the quarantined lines as two Parquet tables. The parsed
-    lines are cached so that the input is split and validated once for both outputs."""
-    cached = parsed.persist()
-    try:
-        write_table(valid_records(cached, columns), records_path, mode)
-        write_table(quarantined(cached), quarantine_path, mode)
-    finally:
-        cached.unpersist()
+PARSED_STATUS = "status"
+
+
+def write_parsed(parsed: DataFrame, columns: list[str], output: str) -> tuple[str, str]:
+    """Writes records and quarantine in one pass over the input, as one Parquet dataset
+    partitioned by status: ``<output>/status=records`` holds the valid records (``columns``)
+    and ``<output>/status=quarantine`` the invalid lines with their reason. Each folder reads
+    as a table of its own. Returns the two folders."""
+    valid = F.col("reason").isNull()
+
+    def kept(c: str):
+        if c in ("file_name", "line_no"):
+            return F.col(c)
+        if c in ("value", "reason"):
+            return F.when(~valid, F.col(c)).alias(c)  # only quarantined lines keep the raw line
+        return F.when(valid, F.col(c)).alias(c)  # only records keep the parsed fields
+
+    status = F.when(valid, F.lit("records")).otherwise(F.lit("quarantine")).alias(PARSED_STATUS)
+    rows = parsed.select(*[kept(c) for c in dict.fromkeys(columns + QUARANTINE_COLUMNS)], status)
+    rows.write.mode("errorifexists").partitionBy(PARSED_STATUS).parquet(output)
+    return f"{output.rstrip('/')}/{PARSED_STATUS}=records", f"{output.rstrip('/')}/{PARSED_STATUS}=quarantine"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -124,11 +136,13 @@ def casualty_totals_job(lines: DataFrame, output: str, by: str, policy: str = "f
     existing output folder. Returns the ranked result (the totals for year)."""
     flag = check_key_flag(by)
     _check_policy(policy)
-    totals = casualty_totals_from_lines(lines, flag, policy)
+    # The totals (one row per key) are materialised once in the checkpoint folder, so both
+    # outputs and the returned rows come from them and the input is read a single time.
+    totals = casualty_totals_from_lines(lines, flag, policy).checkpoint()
     write_pairs(totals, output, flag, "casualties", [F.col(flag)])
     if flag == "year":
         return totals
-    ranked = casualties_ranked_from_lines(lines, flag, policy)
+    ranked = ranked_collapsed(totals, flag, "casualties")
     write_pairs(ranked, f"{output.rstrip('/')}/Rank", flag, "casualties", [F.col("rank")])
     return ranked
 
@@ -168,8 +182,14 @@ def night_color_job(lines: DataFrame, output: str, policy: str = "fail") -> Data
     """Writes ``color<TAB>n`` lines plus the ``total<TAB>n`` line in ascending byte order of
     the label to ``output``, then ``color<TAB>pct`` lines by descending count to the sibling
     folder ``<output>Sort``. Returns the share rows."""
-    counts = night_color_counts_from_lines(lines, policy)
-    write_pairs(counts, output, "color", "n", [F.col("color"), F.col("is_total")])
-    shares = night_color_share_from_lines(lines, policy)
+    # Per-color counts are materialised once in the checkpoint folder; the total line and the
+    # shares are derived from them, so the input is read a single time.
+    counts = count_by(night_colors_from_lines(lines, policy), ["color"], "n").checkpoint()
+    total = counts.agg(F.sum("n").alias("n")).where(F.col("n").isNotNull())
+    with_total = counts.withColumn("is_total", F.lit(False)).unionByName(
+        total.select(F.lit("total").alias("color"), "n", F.lit(True).alias("is_total"))
+    )
+    write_pairs(with_total, output, "color", "n", [F.col("color"), F.col("is_total")])
+    shares = collapsed_shares(counts, "color", "n")
     write_pairs(shares, output.rstrip("/") + "Sort", "color", "pct", [F.col("rank")])
     return shares
