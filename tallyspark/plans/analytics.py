@@ -77,7 +77,7 @@ def state_casualty_forecast(incidents: DataFrame, horizon: int = 3) -> DataFrame
     monthly series runs from its first to the last month of the data, with 0 for months
     without incidents. The model is y = a + b * t + s[month of year]: a least-squares trend
     fitted with grouped sums, plus the mean residual of each calendar month. Forecasts below
-    0 are clipped to 0.
+    0 are clipped to 0. The monthly series is computed eagerly when the function is called.
     """
     latest = latest_reports(incidents, ["incident_date", "state", "n_killed", "n_injured"])
     rows = latest.select(
@@ -86,7 +86,9 @@ def state_casualty_forecast(incidents: DataFrame, horizon: int = 3) -> DataFrame
         casualties("n_killed", "n_injured").alias("c"),
     ).where(F.col("state_key").isNotNull() & F.col("day").isNotNull() & F.col("c").isNotNull())
     t_of = (F.year("day") * 12 + F.month("day") - 1).alias("t")
-    monthly = rows.groupBy("state_key", t_of).agg(F.sum("c").cast("double").alias("y"))
+    # The monthly series (states x months) feeds five branches; it is materialised once in the
+    # checkpoint folder so that the latest-report aggregation over the input runs only once.
+    monthly = rows.groupBy("state_key", t_of).agg(F.sum("c").cast("double").alias("y")).checkpoint()
     last_t = monthly.select(F.max("t")).scalar()
     spans = monthly.groupBy("state_key").agg(F.min("t").alias("t0"))
     grid = spans.select("state_key", F.explode(F.sequence(F.col("t0"), last_t)).alias("t"))

@@ -100,14 +100,17 @@ def current_daily_casualties(
     ``source_rows``. A day is open while its end lies after the watermark; none of its rows
     can have been dropped as late, since a row is dropped only once its day has closed."""
     closed = read_appended(spark, output_dir).withColumn("closed", F.lit(True))
-    open_days = daily_casualty_windows(source_rows)
+    day_start = F.unix_seconds(incident_day("incident_date"))
+    rows = source_rows
     if watermark:
-        day_end = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
-        open_days = open_days.where(day_end > F.to_timestamp(F.lit(watermark)))
+        # A day is open while its end (start + one day) lies after the watermark; rows of
+        # closed days are filtered out before aggregating.
+        rows = rows.where(day_start + 86400 > F.unix_seconds(F.to_timestamp(F.lit(watermark))))
     else:
-        last = closed.agg(F.max("day")).first()[0]
+        last = closed.agg(F.max(F.unix_date("day"))).first()[0]
         if last is not None:
-            open_days = open_days.where(F.col("day") > F.lit(last))
+            rows = rows.where(day_start > F.lit((last + 1) * 86400 - 1))
+    open_days = daily_casualty_windows(rows)
     return closed.unionByName(open_days.withColumn("closed", F.lit(False)))
 
 
