@@ -211,14 +211,15 @@ def word_bigram_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
-    """(word, est_n): the k most frequent cleaned words. The counts come from the distributed
-    count (exact, so within any error bound); memory per task stays bounded because the hash
-    aggregate spills, and the top k is a bounded per-partition heap (TakeOrderedAndProject)."""
-    counts = word_count_strip_lower(lines)
-    return counts.orderBy(F.col("n").desc(), F.col("word")).limit(k).select(
-        "word", F.col("n").alias("est_n")
-    )
+def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 10_000) -> DataFrame:
+    """(word, est_n): the k most frequent cleaned words from a frequent-items sketch
+    (``approx_top_k``). Every task keeps a sketch of at most ``max_items_tracked`` items and
+    the sketches are merged, so memory does not grow with the vocabulary; a count's error is
+    a small fraction of all word occurrences (about 3.5 / max_items_tracked)."""
+    exploded = lines.select(F.explode(word_column("text")).alias("word"))
+    top = exploded.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
+    items = top.select(F.explode("top").alias("t"))
+    return items.select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("est_n"))
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
