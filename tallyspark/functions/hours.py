@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import strict_int
 
-# The reference's night: from 20:00 up to, but not including, 06:00.
+# Night: from 20:00 up to, but not including, 06:00.
 NIGHT_START = 20
 NIGHT_END = 6
 

@@ -1,9 +1,8 @@
 """Jobs over raw feed lines: parsing with quarantine, and the line-based totals jobs.
 
-The totals jobs work the way the original batch programs did - read lines, validate them,
-total casualties (or count night colors), write ``key<TAB>value`` lines in key order, then
-write a ranked second output - but as one lazy Spark plan per output instead of chained
-jobs exchanging text files. Malformed lines either fail the job (policy 'fail', the default)
+The totals jobs keep the two-output layout of a classic batch report - read lines, validate
+them, total casualties (or count night colors), write ``key<TAB>value`` lines in key order,
+then write a ranked second output - computed as Spark plans over one read of the input. Malformed lines either fail the job (policy 'fail', the default)
 or are left out (policy 'drop').
 """
 

@@ -117,7 +117,7 @@ def group_key(by: str) -> Column:
 
 def casualties_by(incidents: DataFrame, by: str) -> DataFrame:
     """(key, casualties) for ``by`` in 'year', 'month' or 'state' (a leading '-' is
-    accepted, as on the original command line); any other key is refused."""
+    accepted, as on the command line); any other key is refused."""
     key = by[1:] if by.startswith("-") else by
     if key == "year":
         return casualties_by_year(incidents)
@@ -130,8 +130,8 @@ def casualties_by(incidents: DataFrame, by: str) -> DataFrame:
 
 def casualties_ranked(incidents: DataFrame, by: str, ties: str = "keep") -> DataFrame:
     """(key, casualties, rank) by descending casualties. ``ties='keep'`` keeps every key with
-    shared ranks; ``ties='collapse'`` keeps one key per distinct total (the greatest), as the
-    original ranking job did."""
+    shared ranks; ``ties='collapse'`` keeps one key per distinct total (the greatest), the
+    layout of the ranked report files."""
     totals = casualties_by(incidents, by)
     key = totals.columns[0]
     if ties == "keep":
