@@ -9,17 +9,24 @@ partition discovery) and reduce it:
 * ``read_appended``: append-only results (finalized windows, ingested records) - every row;
 * ``read_latest``: update-mode results (running totals) - for each key, the row of the
   greatest batch id, which holds the latest total.
+
+Update-mode tables grow by one folder per micro-batch. ``compact_latest`` writes the latest
+row of every key as a snapshot under ``<table>/_snapshots/upto=<id>`` (folders starting with
+'_' are invisible to the batch reader) and records it in an append-only log; ``read_latest``
+then reads the newest snapshot plus only the batches after it. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshots"
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:
@@ -56,9 +63,48 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read_batches(spark, table_dir).drop(BATCH_COLUMN)
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """For each key, the row written by the greatest batch id."""
-    rows = _read_batches(spark, table_dir)
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Batch id covered by the newest snapshot, or None when the table has none."""
+    try:
+        log = spark.read.schema("upto long").json(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/_log")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("upto")).first()[0]
+
+
+def _reduce_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH_COLUMN)).alias("__row"))
     return latest.select(*keys, *[F.col("__row")[c].alias(c) for c in others])
+
+
+def _with_snapshot(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (batch rows) on top of the newest snapshot: the snapshot's rows count as
+    written by the batch it covers, and only later batches are added."""
+    upto = _latest_snapshot(spark, table_dir)
+    if upto is None:
+        return rows
+    snapshot = spark.read.parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+    snapshot = snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast(rows.schema[BATCH_COLUMN].dataType))
+    return snapshot.unionByName(rows.where(F.col(BATCH_COLUMN) > upto))
+
+
+def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
+    """For each key, the row written by the greatest batch id (starting from the newest
+    snapshot, when the table has been compacted)."""
+    return _reduce_latest(_with_snapshot(spark, table_dir, _read_batches(spark, table_dir)), keys)
+
+
+def compact_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
+    """Writes the current latest row of every key as a new snapshot covering every batch
+    written so far and returns the covered batch id (None or -1 when nothing is covered).
+    Safe while the stream runs: batches written later are read on top of the snapshot."""
+    rows = _read_batches(spark, table_dir)
+    upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None or upto < 0 or upto == _latest_snapshot(spark, table_dir):
+        return upto
+    covered = _with_snapshot(spark, table_dir, rows.where(F.col(BATCH_COLUMN) <= upto))
+    base = f"{table_dir.rstrip('/')}/{SNAPSHOTS}"
+    _reduce_latest(covered, keys).write.mode("errorifexists").parquet(f"{base}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").json(f"{base}/_log")
+    return upto

@@ -157,3 +157,23 @@ def test_upsert_keeps_latest_report(spark, sf001, staged, tmp_path):
     assert got.count() == full.select("incident_id").distinct().count()
     assert_same_rows(got.collect(), expected.collect(), "upsert")
     assert got.where(F.col("incident_id").isNull()).count() == 0
+
+
+def test_compaction_keeps_current_totals(spark, sf001, staged):
+    from tallyspark.streaming.sinks import compact_latest, read_latest
+
+    files, landing, work = staged("incidents", 4, "reported_at")
+    full = spark.read.parquet(table_path(sf001, "incidents"))
+    out, ck = f"{work}/out", f"{work}/ck"
+    land(files[:2], landing)
+    totals.run_update_query(totals.state_casualty_totals(stream_folder(spark, landing, full.schema, 1)), out, ck)
+    first = compact_latest(spark, out, ["state"])
+    assert first is not None and first >= 1
+    land(files[2:], landing)
+    totals.run_update_query(totals.state_casualty_totals(stream_folder(spark, landing, full.schema, 1)), out, ck)
+    expected = incident_plans.casualties_by_state(full).collect()
+    assert_same_rows(read_latest(spark, out, ["state"]).select("state", "casualties").collect(), expected, "after snapshot")
+    second = compact_latest(spark, out, ["state"])
+    assert second > first
+    assert_same_rows(read_latest(spark, out, ["state"]).select("state", "casualties").collect(), expected, "compacted")
+    assert compact_latest(spark, out, ["state"]) == second
