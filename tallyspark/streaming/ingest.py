@@ -19,7 +19,7 @@ from tallyspark.sources.feeds import (
     quarantined,
     valid_records,
 )
-from tallyspark.streaming.sinks import BATCH_COLUMN, init_table, read_appended, write_batch
+from tallyspark.streaming.sinks import BATCH_COLUMN, compact, init_table, read_appended, with_snapshot, write_batch
 
 # ---------------------------------------------------------------------------------------------
 # Incremental ingest of incident feed files
@@ -116,17 +116,21 @@ def run_report_upsert(report_stream: DataFrame, table_dir: str, checkpoint_dir:
     return query
 
 
+def _latest_reports(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*INCIDENT_COLUMNS), "incident_id", "reported_at")
+
+
 def read_report_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed table: per incident_id, every column of its latest report."""
-    deltas = read_appended(spark, table_dir)
-    return latest_per_key(deltas, "incident_id", "reported_at").select(*INCIDENT_COLUMNS)
+    """The keyed table: per incident_id, every column of its latest report (read from the
+    newest snapshot plus the deltas after it)."""
+    deltas = with_snapshot(spark, table_dir, spark.read.parquet(table_dir))
+    return _latest_reports(deltas).select(*INCIDENT_COLUMNS)
 
 
-def compact_report_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Writes the current keyed table to ``snapshot_dir`` (a new folder) and returns it; a
-    fresh table started from that snapshot reads one row per incident."""
-    read_report_table(spark, table_dir).write.mode("errorifexists").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+def compact_report_table(spark: SparkSession, table_dir: str) -> int | None:
+    """Writes a one-row-per-incident snapshot covering every delta so far; later reads start
+    from it. Returns the covered batch id."""
+    return compact(spark, table_dir, _latest_reports)
 
 
 __all__ = [

@@ -78,9 +78,9 @@ def _reduce_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("__row")[c].alias(c) for c in others])
 
 
-def _with_snapshot(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataFrame:
-    """``rows`` (batch rows) on top of the newest snapshot: the snapshot's rows count as
-    written by the batch it covers, and only later batches are added."""
+def with_snapshot(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (batch rows, with ``batch_id``) on top of the newest snapshot: the snapshot's
+    rows count as written by the batch it covers, and only later batches are added."""
     upto = _latest_snapshot(spark, table_dir)
     if upto is None:
         return rows
@@ -92,19 +92,26 @@ def _with_snapshot(spark: SparkSession, table_dir: str, rows: DataFrame) -> Data
 def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """For each key, the row written by the greatest batch id (starting from the newest
     snapshot, when the table has been compacted)."""
-    return _reduce_latest(_with_snapshot(spark, table_dir, _read_batches(spark, table_dir)), keys)
+    return _reduce_latest(with_snapshot(spark, table_dir, _read_batches(spark, table_dir)), keys)
 
 
-def compact_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
-    """Writes the current latest row of every key as a new snapshot covering every batch
-    written so far and returns the covered batch id (None or -1 when nothing is covered).
-    Safe while the stream runs: batches written later are read on top of the snapshot."""
+def compact(spark: SparkSession, table_dir: str, reduce) -> int | None:
+    """Writes ``reduce(rows)`` over every batch written so far (on top of the previous
+    snapshot) as a new snapshot and returns the covered batch id (None or -1 when nothing is
+    covered). ``reduce`` must give the same answer when applied again on top of its own
+    output, as latest-per-key does. Safe while the stream runs: later batches are read on top
+    of the snapshot."""
     rows = _read_batches(spark, table_dir)
     upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
     if upto is None or upto < 0 or upto == _latest_snapshot(spark, table_dir):
         return upto
-    covered = _with_snapshot(spark, table_dir, rows.where(F.col(BATCH_COLUMN) <= upto))
+    covered = with_snapshot(spark, table_dir, rows.where(F.col(BATCH_COLUMN) <= upto))
     base = f"{table_dir.rstrip('/')}/{SNAPSHOTS}"
-    _reduce_latest(covered, keys).write.mode("errorifexists").parquet(f"{base}/upto={upto}")
+    reduce(covered).drop(BATCH_COLUMN).write.mode("errorifexists").parquet(f"{base}/upto={upto}")
     spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").json(f"{base}/_log")
     return upto
+
+
+def compact_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
+    """Snapshot of the latest row of every key (see ``compact``)."""
+    return compact(spark, table_dir, lambda rows: _reduce_latest(rows, keys))

@@ -177,3 +177,16 @@ def test_compaction_keeps_current_totals(spark, sf001, staged):
     assert second > first
     assert_same_rows(read_latest(spark, out, ["state"]).select("state", "casualties").collect(), expected, "compacted")
     assert compact_latest(spark, out, ["state"]) == second
+
+
+def test_upsert_compaction(spark, sf001, staged):
+    files, landing, work = staged("incidents", 3, "reported_at")
+    full = spark.read.parquet(table_path(sf001, "incidents"))
+    out, ck = f"{work}/out", f"{work}/ck"
+    land(files[:2], landing)
+    ingest.run_report_upsert(stream_folder(spark, landing, full.schema, 1), out, ck)
+    assert ingest.compact_report_table(spark, out) >= 1
+    land(files[2:], landing)
+    ingest.run_report_upsert(stream_folder(spark, landing, full.schema, 1), out, ck)
+    expected = incident_plans.latest_incident_reports(full).collect()
+    assert_same_rows(ingest.read_report_table(spark, out).collect(), expected, "upsert after snapshot")
