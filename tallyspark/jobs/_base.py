@@ -11,15 +11,15 @@ from tallyspark.sources.tables import read_table
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-def table_job(table: str, plan: Callable[..., DataFrame], **params) -> Job:
+def table_job(table: str, plan: Callable[..., DataFrame], doc: str | None = None, **params) -> Job:
     """A job ``job(spark, tables_dir)`` that reads ``<tables_dir>/<table>.parquet`` and
     returns ``plan(table_df, **params)``. The plan stays lazy: nothing runs until the caller
-    collects or writes the result."""
+    collects or writes the result. ``doc`` replaces the generated docstring."""
 
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return plan(read_table(spark, tables_dir, table), **params)
 
     job.__name__ = plan.__name__
     job.__qualname__ = plan.__name__
-    job.__doc__ = f"Reads the '{table}' table and runs: {plan.__doc__ or plan.__name__}"
+    job.__doc__ = doc or f"Reads the '{table}' table and runs: {plan.__doc__ or plan.__name__}"
     return job

@@ -56,30 +56,46 @@ def quarantine_accident_lines(spark: SparkSession, tables_dir: str, output: str
     return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
-def _totals_job(by: str):
+def _totals_job(by: str, doc: str):
     def job(spark: SparkSession, tables_dir: str, output: str | None = None, policy: str = "drop") -> DataFrame:
         flag = plan.check_key_flag(by)
         output = output or new_run_dir(spark, f"{flag}_casualties_job")
         lines = read_table(spark, tables_dir, "incident_lines")
         return plan.casualty_totals_job(lines, output, flag, policy)
 
-    job.__doc__ = (
-        f"The {by} totals job over incident feed lines: writes {by}<TAB>casualties lines in key "
-        "order (and, for month and state, the ranked lines to the child folder Rank) and returns "
-        "the ranked result, or the totals for year."
-    )
+    job.__doc__ = doc
     return job
 
 
-year_casualties_from_lines = _totals_job("year")
+year_casualties_from_lines = _totals_job(
+    "year",
+    "(year, casualties) from valid incident feed lines; writes `year TAB casualties` lines in "
+    "key order under `output`.",
+)
 year_casualties_from_lines.__name__ = "year_casualties_from_lines"
-month_casualties_ranked_from_lines = _totals_job("month")
+month_casualties_ranked_from_lines = _totals_job(
+    "month",
+    "(month, casualties, rank) from valid incident feed lines, equal totals collapsed; writes the "
+    "month totals in key order and the ranked lines to `output/Rank`.",
+)
 month_casualties_ranked_from_lines.__name__ = "month_casualties_ranked_from_lines"
-state_casualties_ranked_from_lines = _totals_job("state")
+state_casualties_ranked_from_lines = _totals_job(
+    "state",
+    "(state, casualties, rank) from valid incident feed lines, equal totals collapsed; writes the "
+    "state totals in key order and the ranked lines to `output/Rank`.",
+)
 state_casualties_ranked_from_lines.__name__ = "state_casualties_ranked_from_lines"
 
-month_casualties_from_lines = table_job("incident_lines", plan.casualty_totals_from_lines, by="month", policy="drop")
-state_casualties_from_lines = table_job("incident_lines", plan.casualty_totals_from_lines, by="state", policy="drop")
+month_casualties_from_lines = table_job(
+    "incident_lines", plan.casualty_totals_from_lines,
+    doc="(month, casualties) from valid incident feed lines, all years pooled; malformed lines left out.",
+    by="month", policy="drop",
+)
+state_casualties_from_lines = table_job(
+    "incident_lines", plan.casualty_totals_from_lines,
+    doc="(state, casualties) from valid incident feed lines, states as written; malformed lines left out.",
+    by="state", policy="drop",
+)
 night_color_counts_from_lines = table_job("accident_lines", plan.night_color_counts_from_lines, policy="drop")
 
 
