@@ -20,9 +20,8 @@ import re
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-WORD_PRESETS = ("clean", "clean_upper", "strip_lower", "upper", "lower", "frequent")
+from tallyspark.plans.text import WORD_COUNT_PRESETS as WORD_PRESETS
 
 
 def table_jobs() -> dict:
@@ -91,7 +90,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from tallyspark.plans import feeds
     from tallyspark.plans import text as text_plans
     from tallyspark.sources.lines import read_lines
-    from tallyspark.sources.sinks import write_pairs, write_table
+    from tallyspark.sources.sinks import write_table
 
     if args.command == "casualties":
         feeds.check_key_flag(args.key)  # refused before any session starts or file is read
@@ -104,17 +103,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command in ("word-count", "char-count"):
         lines = read_lines(spark, _paths(args.input)).withColumnRenamed("value", "text")
         if args.command == "char-count":
-            write_pairs(text_plans.char_count(lines), args.output, "label", "n", [F.col("label")])
+            text_plans.char_count_job(lines, args.output)
         else:
-            if args.preset == "frequent":
-                if args.min_count is None:
-                    raise SystemExit("the frequent preset needs --min-count")
-                counts = text_plans.word_count_frequent(lines, args.min_count)
-            else:
-                counts = getattr(text_plans, f"word_count_{args.preset}")(lines)
-                if args.min_count is not None:
-                    counts = counts.where(F.col("n") >= args.min_count)
-            write_pairs(counts, args.output, "word", "n", [F.col("word")])
+            if args.preset == "frequent" and args.min_count is None:
+                raise SystemExit("the frequent preset needs --min-count")
+            text_plans.word_count_job(lines, args.output, args.preset, args.min_count)
     elif args.command == "job":
         jobs = table_jobs()
         if args.name not in jobs:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.jobs._base import table_job
 from tallyspark.plans import feeds as plan
 from tallyspark.session import new_run_dir
 from tallyspark.sources.feeds import (
@@ -86,17 +85,29 @@ state_casualties_ranked_from_lines = _totals_job(
 )
 state_casualties_ranked_from_lines.__name__ = "state_casualties_ranked_from_lines"
 
-month_casualties_from_lines = table_job(
-    "incident_lines", plan.casualty_totals_from_lines,
-    doc="(month, casualties) from valid incident feed lines, all years pooled; malformed lines left out.",
-    by="month", policy="drop",
-)
-state_casualties_from_lines = table_job(
-    "incident_lines", plan.casualty_totals_from_lines,
-    doc="(state, casualties) from valid incident feed lines, states as written; malformed lines left out.",
-    by="state", policy="drop",
-)
-night_color_counts_from_lines = table_job("accident_lines", plan.night_color_counts_from_lines, policy="drop")
+def month_casualties_from_lines(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                policy: str = "drop") -> DataFrame:
+    """(month, casualties) from valid incident feed lines, all years pooled; writes
+    `month TAB casualties` lines in key order."""
+    output = output or new_run_dir(spark, "month_casualties")
+    return plan.write_casualty_totals(read_table(spark, tables_dir, "incident_lines"), output, "month", policy)
+
+
+def state_casualties_from_lines(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                policy: str = "drop") -> DataFrame:
+    """(state, casualties) from valid incident feed lines, states as written; writes
+    `state TAB casualties` lines in key order."""
+    output = output or new_run_dir(spark, "state_casualties")
+    return plan.write_casualty_totals(read_table(spark, tables_dir, "incident_lines"), output, "state", policy)
+
+
+def night_color_counts_from_lines(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                  policy: str = "drop") -> DataFrame:
+    """(color, n, is_total): night counts per color plus the total row from accident feed
+    lines; writes the `color TAB n` lines and the total line in label order."""
+    output = output or new_run_dir(spark, "night_color_counts")
+    _, with_total = plan.write_night_color_counts(read_table(spark, tables_dir, "accident_lines"), output, policy)
+    return with_total
 
 
 def night_color_share_from_lines(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -129,16 +129,24 @@ def casualties_ranked_from_lines(lines: DataFrame, by: str, policy: str = "fail"
     return ranked_collapsed(casualty_totals_from_lines(lines, flag, policy), flag, "casualties")
 
 
-def casualty_totals_job(lines: DataFrame, output: str, by: str, policy: str = "fail") -> DataFrame:
-    """Writes ``key<TAB>casualties`` lines in ascending byte order of the key to ``output``;
-    for month and state also the ranked lines, largest first, to ``output/Rank``. Refuses an
-    existing output folder. Returns the ranked result (the totals for year)."""
+def write_casualty_totals(lines: DataFrame, output: str, by: str, policy: str = "fail") -> DataFrame:
+    """Writes ``key<TAB>casualties`` lines in ascending byte order of the key to ``output``
+    (which must not exist) and returns the totals. The totals - one row per key - are
+    materialised once in the checkpoint folder, so later outputs reuse them and the input is
+    read a single time."""
     flag = check_key_flag(by)
     _check_policy(policy)
-    # The totals (one row per key) are materialised once in the checkpoint folder, so both
-    # outputs and the returned rows come from them and the input is read a single time.
     totals = casualty_totals_from_lines(lines, flag, policy).checkpoint()
     write_pairs(totals, output, flag, "casualties", [F.col(flag)])
+    return totals
+
+
+def casualty_totals_job(lines: DataFrame, output: str, by: str, policy: str = "fail") -> DataFrame:
+    """Writes the key-ordered totals to ``output`` and, for month and state, the ranked lines,
+    largest first with equal totals collapsed, to ``output/Rank``. Refuses an existing output
+    folder. Returns the ranked result (the totals for year)."""
+    flag = check_key_flag(by)
+    totals = write_casualty_totals(lines, output, flag, policy)
     if flag == "year":
         return totals
     ranked = ranked_collapsed(totals, flag, "casualties")
@@ -177,18 +185,24 @@ def night_color_share_from_lines(lines: DataFrame, policy: str = "fail") -> Data
     return collapsed_shares(counts, "color", "n")
 
 
-def night_color_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
+def write_night_color_counts(lines: DataFrame, output: str, policy: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Writes ``color<TAB>n`` lines plus the ``total<TAB>n`` line in ascending byte order of
-    the label to ``output``, then ``color<TAB>pct`` lines by descending count to the sibling
-    folder ``<output>Sort``. Returns the share rows."""
-    # Per-color counts are materialised once in the checkpoint folder; the total line and the
-    # shares are derived from them, so the input is read a single time.
+    the label to ``output``. Returns (per-color counts, counts with the total row); the
+    per-color counts are materialised once in the checkpoint folder."""
     counts = count_by(night_colors_from_lines(lines, policy), ["color"], "n").checkpoint()
     total = counts.agg(F.sum("n").alias("n")).where(F.col("n").isNotNull())
     with_total = counts.withColumn("is_total", F.lit(False)).unionByName(
         total.select(F.lit("total").alias("color"), "n", F.lit(True).alias("is_total"))
     )
     write_pairs(with_total, output, "color", "n", [F.col("color"), F.col("is_total")])
+    return counts, with_total
+
+
+def night_color_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
+    """Writes the counts with the total line to ``output``, then ``color<TAB>pct`` lines by
+    descending count to the sibling folder ``<output>Sort``; doubles are written unpadded
+    (``50.0``). The input is read once. Returns the share rows."""
+    counts, _ = write_night_color_counts(lines, output, policy)
     shares = collapsed_shares(counts, "color", "n")
     write_pairs(shares, output.rstrip("/") + "Sort", "color", "pct", [F.col("rank")])
     return shares

@@ -55,3 +55,26 @@ def combine_saved_totals(lines: DataFrame, policy: str = "drop") -> DataFrame:
         F.sum("m").alias("total"), F.count(F.lit(1)).alias("runs")
     )
 
+
+
+def write_per_run(rows: DataFrame, output: str, label: str, value: str) -> None:
+    """Writes each run's ``label<TAB>value`` lines in rank order to its own folder
+    ``<output>/run_name=<run>``. A run (one saved result file) is written by one task."""
+    lines = rows.select("run_name", "rank", F.concat(F.col(label), F.lit("\t"), F.col(value).cast("string")).alias("value"))
+    ordered = lines.repartition("run_name").sortWithinPartitions("run_name", "rank")
+    ordered.select("run_name", "value").write.mode("errorifexists").partitionBy("run_name").text(output)
+
+
+def rank_saved_totals_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
+    """Writes each run's ranked ``label<TAB>measure`` lines, largest first, per run."""
+    ranked = rank_saved_totals(lines, policy)
+    write_per_run(ranked, output, "label", "measure")
+    return ranked
+
+
+def share_from_saved_counts_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
+    """Writes each run's ``label<TAB>pct`` lines by descending count, per run; the total line
+    is left out of the shares."""
+    shares = share_from_saved_counts(lines, policy)
+    write_per_run(shares, output, "label", "pct")
+    return shares

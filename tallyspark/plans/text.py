@@ -24,6 +24,7 @@ from tallyspark.functions.text import (
 from tallyspark.operators.aggregate import global_sum
 from tallyspark.operators.filters import at_least
 from tallyspark.operators.rank import top_k_with_ties
+from tallyspark.sources.sinks import write_pairs
 
 CLEANINGS = ("none", "blank", "strip")
 CASES = ("keep", "upper", "lower")
@@ -102,6 +103,37 @@ def word_count_frequent(lines: DataFrame, min_count: int) -> DataFrame:
     return word_count(lines, "blank", "", "keep", min_count=min_count)
 
 
+WORD_COUNT_PRESETS = ("clean", "clean_upper", "strip_lower", "upper", "lower", "frequent")
+
+
+def word_count_preset(lines: DataFrame, preset: str, min_count: int | None = None) -> DataFrame:
+    """The word count named ``preset``; 'frequent' needs ``min_count``, the others accept
+    it as an extra threshold."""
+    if preset not in WORD_COUNT_PRESETS:
+        raise ValueError(f"preset must be one of {WORD_COUNT_PRESETS}, not {preset!r}")
+    if preset == "frequent":
+        if min_count is None:
+            raise ValueError("the frequent preset needs min_count")
+        return word_count_frequent(lines, min_count)
+    counts = globals()[f"word_count_{preset}"](lines)
+    return counts if min_count is None else at_least(counts, "n", min_count)
+
+
+def word_count_job(lines: DataFrame, output: str, preset: str = "clean", min_count: int | None = None) -> DataFrame:
+    """Writes ``word<TAB>n`` lines in ascending byte order of the word, unquoted (quotes
+    inside tokens stay as they are), to ``output``, which must not exist. Returns the counts."""
+    counts = word_count_preset(lines, preset, min_count)
+    write_pairs(counts, output, "word", "n", [F.col("word")])
+    return counts
+
+
+def char_count_job(lines: DataFrame, output: str) -> DataFrame:
+    """Writes the character count as the single line ``word<TAB>n`` to ``output``."""
+    counts = char_count(lines)
+    write_pairs(counts, output, "label", "n", [F.col("label")], single_file=True)
+    return counts
+
+
 def char_count(lines: DataFrame, label: str = "word") -> DataFrame:
     """(label, n): characters left in all non-NULL text after deleting every character
     outside the kept set (CR and LF included). One row, or none when there is no text."""

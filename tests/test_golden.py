@@ -386,3 +386,28 @@ def test_written_files_are_in_key_and_rank_order(spark, sf001, tmp_path):
     assert labels == sorted(labels) and b"total" in labels
     pct = [float(line.split("\t")[1]) for line in read_in_file_order(night + "Sort")]
     assert pct == sorted(pct, reverse=True) and len(pct) == shares.count()
+
+
+def test_saved_totals_jobs_write_one_folder_per_run(spark, tmp_path):
+    from tallyspark.plans.saved_totals import rank_saved_totals_job, share_from_saved_counts_job
+
+    # Made-up saved result lines of two runs.
+    rows = [("color_a", 0, "red\t3"), ("color_a", 1, "blue\t5"), ("color_a", 2, "total\t10"),
+            ("color_a", 3, "gray\t3"), ("state_b", 0, "Ohio\t7"), ("state_b", 1, "Utah 2")]
+    lines = spark.createDataFrame(rows, "run_name string, line_no int, value string")
+    ranked_out, share_out = str(tmp_path / "ranked"), str(tmp_path / "shares")
+    rank_saved_totals_job(lines, ranked_out, policy="drop")
+    share_from_saved_counts_job(lines, share_out, policy="drop")
+    assert read_in_file_order(os.path.join(ranked_out, "run_name=color_a")) == ["total\t10", "blue\t5", "red\t3"]
+    assert read_in_file_order(os.path.join(ranked_out, "run_name=state_b")) == ["Ohio\t7"]
+    assert read_in_file_order(os.path.join(share_out, "run_name=color_a")) == ["blue\t50.0", "red\t30.0"]
+    assert not os.path.exists(os.path.join(share_out, "run_name=state_b"))
+
+
+def test_word_count_job_writes_unquoted_lines_in_byte_order(spark, tmp_path):
+    out = str(tmp_path / "words")
+    txt.word_count_job(text_df(spark, ['say "hi" Hi hi']), out, "lower")
+    assert read_in_file_order(out) == ['"hi"\t1', "hi\t2", "say\t1"]
+    single = str(tmp_path / "chars")
+    txt.char_count_job(text_df(spark, TEXT_LINES), single)
+    assert read_in_file_order(single) == ["word\t59"]
