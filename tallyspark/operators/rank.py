@@ -2,9 +2,9 @@
 
 Ranks are computed on aggregated rows (one row per state, month, color, city, word ...).
 Global ranks without a grouping key run in one task, so they are meant for aggregates of a
-bounded key domain; per-group ranks are partitioned by the group. ``top_k_with_ties`` adds a
-salted first pass so that a group holding a large share of the rows is cut down in many tasks
-before the final per-group rank.
+bounded key domain; per-group ranks are partitioned by the group. ``top_k_with_ties`` is cut
+map-side before its shuffle, so a group holding a large share of the rows costs no more
+than any other.
 """
 
 from __future__ import annotations
@@ -58,23 +58,16 @@ def top_k_with_ties(
     k: int,
     measure: str,
     by: Sequence[str],
-    salt_cols: Sequence[str] = (),
-    salts: int = 32,
     name: str = "rank",
 ) -> DataFrame:
     """Rows whose rank within their group (1 + rows with a strictly larger measure) is <= k;
     ties at the cut are all kept.
 
-    With ``salt_cols`` the group is first split into ``salts`` sub-groups by a hash of those
-    columns and cut to its per-sub-group top k. A row of the group's top k is always in its
-    sub-group's top k, and any row outside the group's top k still has k larger survivors, so
-    the second, per-group rank over the survivors is exact. The first pass spreads a hot group
-    over many tasks; the second sees at most ``salts`` * (k + ties) rows per group.
+    Spark plans a rank filter like this with a partial window group limit in every map task
+    before the shuffle: each task keeps only its own top k (with ties) of every group, which
+    always contains the rows of the group's top k. So a group holding a large share of the
+    rows is cut where it is read, and the shuffle carries at most k + ties rows per group
+    and task; the final, exact rank runs after it.
     """
-    rows = df
-    if salt_cols:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))
-        w1 = Window.partitionBy(*by, salt).orderBy(_desc(measure))
-        rows = rows.withColumn("__r1", F.rank().over(w1)).where(F.col("__r1") <= k).drop("__r1")
-    w2 = Window.partitionBy(*by).orderBy(_desc(measure))
-    return rows.withColumn(name, F.rank().over(w2)).where(F.col(name) <= k)
+    w = Window.partitionBy(*by).orderBy(_desc(measure))
+    return df.withColumn(name, F.rank().over(w)).where(F.col(name) <= k)

@@ -338,12 +338,12 @@ def zero_casualty_incidents_by_state(incidents: DataFrame) -> DataFrame:
 
 def deadliest_incidents_per_state(incidents: DataFrame, k: int = 5) -> DataFrame:
     """(state, incident_id, incident_date, casualties, rank): the k incidents with most
-    casualties in each state, ties at the cut kept. The cut is salted by incident_id, so a
-    state holding a large share of all incidents is cut in many tasks."""
+    casualties in each state, ties at the cut kept. The cut runs map-side before the shuffle,
+    so a state holding a large share of all incidents is cut where it is read."""
     latest = latest_reports(incidents, ["state", "incident_date", KILLED, INJURED])
     latest = latest.where(F.col("state").isNotNull() & _counts_present())
     rows = latest.select("state", "incident_id", "incident_date", _casualties().alias("casualties"))
-    return top_k_with_ties(rows, k, "casualties", by=["state"], salt_cols=["incident_id"])
+    return top_k_with_ties(rows, k, "casualties", by=["state"])
 
 
 def casualty_size_histogram(incidents: DataFrame) -> DataFrame:

@@ -202,8 +202,8 @@ def script_word_counts(lines: DataFrame) -> DataFrame:
 
 def top_words_per_doc(lines: DataFrame, k: int = 5) -> DataFrame:
     """(doc_id, word, n, rank): each document's k most frequent words, ties at the cut kept.
-    The cut is salted by word, so a very large document is cut in many tasks."""
-    return top_k_with_ties(doc_word_counts(lines), k, "n", by=["doc_id"], salt_cols=["word"])
+    The cut runs map-side before the shuffle, so a very large document is cut where it is read."""
+    return top_k_with_ties(doc_word_counts(lines), k, "n", by=["doc_id"])
 
 
 def tfidf_top_terms(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -223,7 +223,7 @@ def tfidf_top_terms(lines: DataFrame, k: int = 3) -> DataFrame:
     scored = per_doc.join(doc_len, "doc_id").join(df_counts, "word")
     score = (F.col("n") / F.col("doc_words")) * F.log(docs.cast("double") / F.col("df"))
     scored = scored.select("doc_id", "word", score.alias("score"))
-    return top_k_with_ties(scored, k, "score", by=["doc_id"], salt_cols=["word"])
+    return top_k_with_ties(scored, k, "score", by=["doc_id"])
 
 
 def word_bigram_counts(lines: DataFrame) -> DataFrame:
