@@ -9,13 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Declared schemas of the input tables. Reading with a declared schema skips Parquet schema
+# inference and fails fast when a table drifts to other types; columns are matched by name.
+TABLE_SCHEMAS = {
+    "incidents": (
+        "incident_id BIGINT, incident_date STRING, state STRING, city_or_county STRING, "
+        "address STRING, n_killed INT, n_injured INT, latitude DOUBLE, longitude DOUBLE, "
+        "characteristics ARRAY<STRING>, notes STRING, reported_at TIMESTAMP"
+    ),
+    "incident_lines": "value STRING, file_name STRING, line_no BIGINT",
+    "accidents": (
+        "accident_id BIGINT, acc_time STRING, acc_date STRING, district STRING, road_type STRING, "
+        "weather STRING, vehicle_type STRING, vehicle_color STRING, injured INT, reported_at TIMESTAMP"
+    ),
+    "accident_lines": "value STRING, file_name STRING, line_no BIGINT",
+    "text_lines": "doc_id BIGINT, line_no INT, text STRING",
+    "total_lines": "run_name STRING, line_no INT, value STRING",
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The table ``<tables_dir>/<name>.parquet``, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def stream_table(
@@ -27,9 +49,9 @@ def stream_table(
 ) -> DataFrame:
     """Streaming DataFrame over the table's Parquet files in ``tables_dir``.
 
-    The schema is taken from the table's footer. ``glob`` overrides the file filter, for
-    landing folders where a table arrives as many files."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    The schema is the declared one, or else taken from the table's footer. ``glob``
+    overrides the file filter, for landing folders where a table arrives as many files."""
+    schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(table_path(tables_dir, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
