@@ -190,3 +190,36 @@ def test_upsert_compaction(spark, sf001, staged):
     ingest.run_report_upsert(stream_folder(spark, landing, full.schema, 1), out, ck)
     expected = incident_plans.latest_incident_reports(full).collect()
     assert_same_rows(ingest.read_report_table(spark, out).collect(), expected, "upsert after snapshot")
+
+
+def test_replayed_batches_write_each_row_once(spark, sf001, tmp_path):
+    from tallyspark.streaming.sinks import init_table
+
+    lines = spark.read.parquet(table_path(sf001, "incident_lines"))
+    first = lines.where(F.col("file_name") <= "incidents_000_00001.csv")
+    rest = lines.where(F.col("file_name") > "incidents_000_00001.csv")
+    out = str(tmp_path / "ingest")
+    from tallyspark.sources.feeds import INCIDENT_RECORD_COLUMNS, parse_incident_lines, quarantined, valid_records
+
+    empty = parse_incident_lines(spark.createDataFrame([], lines.schema))
+    init_table(spark, f"{out}/records", valid_records(empty, INCIDENT_RECORD_COLUMNS).schema)
+    init_table(spark, f"{out}/quarantine", quarantined(empty).schema)
+    init_table(spark, f"{out}/files", empty.select("file_name").schema)
+    # Batch 0 is applied, then replayed; batch 1 carries the rest plus a re-delivered file.
+    ingest.ingest_feed_batch(first, 0, out)
+    ingest.ingest_feed_batch(first, 0, out)
+    ingest.ingest_feed_batch(rest.unionByName(first), 1, out)
+    ingest.ingest_feed_batch(rest.unionByName(first), 1, out)
+    assert_same_rows(ingest.ingested_records(spark, out).collect(), feed_plans.incident_records(lines).collect(), "records")
+
+    incidents = spark.read.parquet(table_path(sf001, "incidents"))
+    table = str(tmp_path / "upsert")
+    init_table(spark, table, incidents.schema)
+    older = incidents.where("reported_at < '2016-01-01'")
+    newer = incidents.where("reported_at >= '2016-01-01'")
+    ingest.upsert_reports_batch(older, 0, table)
+    ingest.upsert_reports_batch(newer, 1, table)
+    ingest.upsert_reports_batch(newer, 1, table)
+    ingest.upsert_reports_batch(older, 2, table)
+    got = ingest.read_report_table(spark, table)
+    assert_same_rows(got.collect(), incident_plans.latest_incident_reports(incidents).collect(), "upsert replay")
