@@ -36,6 +36,7 @@ casualty_size_histogram = table_job("incidents", plan.casualty_size_histogram)
 characteristic_tag_counts = table_job("incidents", plan.characteristic_tag_counts)
 mass_incidents_by_year = table_job("incidents", plan.mass_incidents_by_year, threshold=4)
 incident_revisions = table_job("incidents", plan.incident_revisions)
+incident_report_corrections_by_state = table_job("incidents", plan.incident_report_corrections_by_state)
 dedupe_incident_reports = table_job("incidents", plan.dedupe_incident_reports)
 
 

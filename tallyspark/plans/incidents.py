@@ -409,6 +409,36 @@ def incident_revisions(incidents: DataFrame) -> DataFrame:
     )
 
 
+def incident_report_corrections_by_state(incidents: DataFrame) -> DataFrame:
+    """(state_key, incidents, corrected, corrected_pct, mean_abs_change): how often a folded
+    state's incidents are corrected after their first report and by how much. An incident is
+    corrected when it has at least two distinct reports (copies count once); its change is
+    latest minus first casualties (reports with a NULL count give no change). The state is
+    that of the latest report; incidents with a blank state are left out."""
+    rows = distinct_reports(
+        incidents.select("incident_id", "reported_at", "state", KILLED, INJURED), ["incident_id", "reported_at"]
+    ).withColumn("c", _casualties())
+    per = rows.groupBy("incident_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.min(F.struct("reported_at", "c")).alias("__first"),
+        F.max(F.struct("reported_at", "c", "state")).alias("__last"),
+    )
+    per = per.select(
+        state_key(F.col("__last.state")).alias("state_key"),
+        (F.col("reports") >= 2).alias("is_corrected"),
+        F.when(F.col("reports") >= 2, F.abs(F.col("__last.c") - F.col("__first.c"))).alias("abs_change"),
+    ).where(F.col("state_key").isNotNull())
+    agg = per.groupBy("state_key").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count(F.when(F.col("is_corrected"), 1)).alias("corrected"),
+        F.avg("abs_change").alias("mean_abs_change"),
+    )
+    return agg.select(
+        "state_key", "incidents", "corrected",
+        percent(F.col("corrected"), F.col("incidents")).alias("corrected_pct"), "mean_abs_change",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Data quality and table maintenance
 # ---------------------------------------------------------------------------------------------
