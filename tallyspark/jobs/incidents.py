@@ -50,7 +50,10 @@ def quarantine_incident_reports(spark: SparkSession, tables_dir: str, output: st
 
 def clean_incidents_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Builds the cleaned incident table as a new version of the table at ``output``, which
-    replaces the previous contents for every reader, and returns the current version."""
+    replaces the previous contents for every reader, and returns the current version. Rows
+    are sorted by incident_id within each file (the rows are already partitioned by it), so
+    Parquet statistics let lookups by id skip most row groups."""
     output = output or new_run_dir(spark, "clean_incidents_table")
-    write_version(plan.clean_incidents_table(read_table(spark, tables_dir, "incidents")), output)
+    cleaned = plan.clean_incidents_table(read_table(spark, tables_dir, "incidents"))
+    write_version(cleaned.sortWithinPartitions("incident_id"), output)
     return read_current_version(spark, output)
