@@ -223,3 +223,30 @@ def test_replayed_batches_write_each_row_once(spark, sf001, tmp_path):
     ingest.upsert_reports_batch(older, 2, table)
     got = ingest.read_report_table(spark, table)
     assert_same_rows(got.collect(), incident_plans.latest_incident_reports(incidents).collect(), "upsert replay")
+
+
+@pytest.mark.parametrize("table, build, keys, columns, batch", [
+    ("incidents", totals.state_casualty_totals, ["state"], ["state", "casualties"],
+     incident_plans.casualties_by_state),
+    ("accidents", totals.night_color_running_counts, ["color", "is_total"], ["color", "n", "is_total"],
+     accident_plans.night_color_counts),
+    ("text_lines", totals.clean_word_running_counts, ["word"], ["word", "n"], text_plans.word_count_clean),
+])
+def test_running_totals_on_odd_tables(spark, data_root, tmp_path, table, build, keys, columns, batch):
+    odd = os.path.join(data_root, "odd")
+    files = split_table(table_path(odd, table), str(tmp_path / "files"), 3)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    full = spark.read.parquet(table_path(odd, table))
+    _run_twice(spark, files, landing, full.schema, build, totals.run_update_query, work)
+    got = totals.current_totals(spark, f"{work}/out", keys, columns)
+    assert_same_rows(got.collect(), batch(full).select(*columns).collect(), table)
+
+
+def test_upsert_on_odd_tables(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    files = split_table(table_path(odd, "incidents"), str(tmp_path / "files"), 3, "reported_at")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    full = spark.read.parquet(table_path(odd, "incidents"))
+    _run_twice(spark, files, landing, full.schema, lambda s: s, ingest.run_report_upsert, work)
+    got = ingest.read_report_table(spark, f"{work}/out")
+    assert_same_rows(got.collect(), incident_plans.latest_incident_reports(full).collect(), "odd upsert")
