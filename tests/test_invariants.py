@@ -164,3 +164,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(shifted, utc, name)
+
+
+@pytest.mark.parametrize("name, read_schema, pushed", [
+    ("casualties_by_state", "struct<state:string,n_killed:int,n_injured:int>", "IsNotNull(state)"),
+    ("night_color_counts", "struct<acc_time:string,vehicle_color:string>", "IsNotNull(vehicle_color)"),
+    ("word_count_clean", "struct<text:string>", None),
+    ("casualties_by_state_latest", "struct<incident_id:bigint,state:string,n_killed:int,n_injured:int,reported_at:timestamp>", None),
+])
+def test_scans_read_only_needed_columns(spark, sf001, name, read_schema, pushed):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        all_jobs()[name](spark, sf001).explain("formatted")
+    plan = buffer.getvalue()
+    assert f"ReadSchema: {read_schema}" in plan, plan
+    if pushed:
+        assert "PushedFilters: [" in plan and pushed in plan, plan
