@@ -20,3 +20,4 @@ night_color_share_by_year = table_job("accidents", plan.night_color_share_by_yea
 dedupe_accidents = table_job("accidents", plan.dedupe_accidents)
 night_injuries_by_road_type = table_job("accidents", plan.night_injuries_by_road_type)
 night_color_share_trend = table_job("accidents", plan.night_color_share_trend)
+weekly_night_accidents_by_district = table_job("accidents", plan.weekly_night_accidents_by_district)

@@ -194,6 +194,26 @@ def night_color_share_trend(accidents: DataFrame) -> DataFrame:
     )
 
 
+def weekly_night_accidents_by_district(accidents: DataFrame) -> DataFrame:
+    """(district, week_start, accidents, previous, change): night accidents per district and
+    week (weeks start on Monday) with the change from the preceding week (0 when that week
+    had none). Each accident counts once; rows need a valid hour, a real yyyy-MM-dd date and
+    a district. The lag window is partitioned by district over aggregated weekly rows."""
+    once = accidents.select("accident_id", "acc_time", "acc_date", "district").dropDuplicates(["accident_id"])
+    rows = with_hour(once).where(is_night("hour") & F.col("district").isNotNull())
+    rows = rows.withColumn("week_start", F.trunc(strict_date("acc_date"), "week")).where(F.col("week_start").isNotNull())
+    weekly = count_by(rows, ["district", "week_start"], "accidents")
+    prev = F.lag(F.struct("week_start", "accidents")).over(Window.partitionBy("district").orderBy("week_start"))
+    weekly = weekly.withColumn("__prev", prev)
+    previous = F.when(
+        F.col("__prev.week_start") == F.date_sub("week_start", 7), F.col("__prev.accidents")
+    ).otherwise(F.lit(0).cast("long"))
+    return weekly.select(
+        "district", "week_start", "accidents", previous.alias("previous"),
+        (F.col("accidents") - previous).alias("change"),
+    )
+
+
 ACCIDENT_COLUMNS = [
     "accident_id", "acc_time", "acc_date", "district", "road_type", "weather", "vehicle_type",
     "vehicle_color", "injured", "reported_at",
