@@ -7,19 +7,24 @@ character outside the Basic Multilingual Plane (an emoji) is matched as one char
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters every cleaner keeps: Hangul syllables U+AC00 to U+D7A3, ASCII digits, ASCII
-# letters, and ASCII whitespace (space, tab, LF, VT, FF, CR).
-KEPT_CORE = r"가-힣0-9a-zA-Z \t\n\x0B\f\r"
+# Hangul syllables U+AC00 to U+D7A3, kept by every cleaner.
+HANGUL_SYLLABLES = "가-힣"
+
+# ASCII characters every cleaner keeps: digits, letters, and ASCII whitespace (space, tab,
+# LF, VT, FF, CR).
+KEPT_ASCII_CORE = string.digits + string.ascii_letters + " \t\n\x0b\f\r"
 
 # Extra characters kept by the word counts that keep the underscore.
 KEEP_UNDERSCORE = "_"
 
-# Characters kept by the character count: Hangul syllables, ASCII digits and letters, space,
-# tab, VT and FF, plus '_', '!', '?' and '.'. CR and LF are not kept.
-CHAR_COUNT_KEPT = r"가-힣0-9a-zA-Z \t\x0B\f_!?."
+# ASCII characters kept by the character count: digits, letters, space, tab, VT and FF, plus
+# '_', '!', '?' and '.'. CR and LF are not kept.
+CHAR_COUNT_KEPT_ASCII = string.digits + string.ascii_letters + " \t\x0b\f" + "_!?."
 
 # Word separators: space, tab, LF, CR and FF. VT and no-break space are not separators.
 WORD_SEPARATORS = r"[ \t\n\r\f]+"
@@ -33,9 +38,22 @@ def _escape_for_class(chars: str) -> str:
     return "".join("\\" + ch if ch in r"\^-[]" else ch for ch in chars)
 
 
+def special_pattern_for(kept_ascii: str) -> str:
+    """Regex matching one character outside a kept set made of the Hangul syllables and the
+    ASCII characters ``kept_ascii``: a non-ASCII character other than a Hangul syllable, or
+    an ASCII character not kept.
+
+    It is written as a class of two ranges or'ed with a class of single ASCII characters
+    (built from the rule over all 128 of them), because Java's regex engine tests those
+    several times faster than one negated class of many ranges."""
+    specials = "".join(f"\\x{c:02X}" for c in range(128) if chr(c) not in kept_ascii)
+    return f"[^\\x00-\\x7F{HANGUL_SYLLABLES}]|[{specials}]"
+
+
 def special_pattern(keep: str = "") -> str:
-    """Regex matching one character that the cleaners treat as special."""
-    return "[^" + KEPT_CORE + _escape_for_class(keep) + "]"
+    """Regex matching one character that the cleaners treat as special; ``keep`` lists
+    extra ASCII characters to keep."""
+    return special_pattern_for(KEPT_ASCII_CORE + keep)
 
 
 def blank_special(text: Column | str, keep: str = KEEP_UNDERSCORE) -> Column:
@@ -63,12 +81,15 @@ def has_word(text: Column | str, keep: str = KEEP_UNDERSCORE) -> Column:
     """True when the cleaned text (specials blanked or deleted) holds at least one word: a
     kept character that is not a separator (Hangul syllable, ASCII letter or digit, VT, or a
     ``keep`` character). A regex search, far cheaper than cleaning and splitting."""
-    return _col(text).rlike("[가-힣0-9a-zA-Z\\x0B" + _escape_for_class(keep) + "]")
+    word_ascii = "".join(
+        f"\\x{c:02X}" for c in range(128) if chr(c) in KEPT_ASCII_CORE + keep and chr(c) not in " \t\n\r\f"
+    )
+    return _col(text).rlike(f"[{HANGUL_SYLLABLES}]|[{word_ascii}]")
 
 
 def char_count_kept(text: Column | str) -> Column:
     """The text with every character outside the character count's kept set deleted."""
-    return F.regexp_replace(_col(text), "[^" + CHAR_COUNT_KEPT + "]", "")
+    return F.regexp_replace(_col(text), special_pattern_for(CHAR_COUNT_KEPT_ASCII), "")
 
 
 def code_points(text: Column | str) -> Column:
