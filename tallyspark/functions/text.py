@@ -93,5 +93,7 @@ def char_count_kept(text: Column | str) -> Column:
 
 
 def code_points(text: Column | str) -> Column:
-    """ARRAY<STRING> of the Unicode code points of the text (an emoji is one element)."""
-    return F.regexp_extract_all(_col(text), F.lit(r"(?s)."), 0)
+    """ARRAY<STRING> of the Unicode code points of the text (an emoji is one element). Spark
+    splits at the empty pattern by code point; the one empty element of empty text is
+    removed."""
+    return F.array_remove(F.split(_col(text), "", -1), "")
