@@ -1,8 +1,8 @@
 """Text cleaning and tokenizing as Java-regex Column expressions (Spark's regex engine).
 
 The cleaners keep a fixed set of characters and either blank out or delete every other one.
-Character classes are written for Java's regex engine, where ``\\uXXXX`` is a code unit and a
-character outside the Basic Multilingual Plane (an emoji) is matched as one character.
+Patterns are written for Java's regex engine, which matches a character outside the Basic
+Multilingual Plane (an emoji) as one character, so it is replaced by one space.
 """
 
 from __future__ import annotations
