@@ -1,8 +1,8 @@
 """Command line: run the batch programs over raw text files, or any job over a tables folder.
 
-    python -m tallyspark casualties IN OUT -state [--policy drop]
-    python -m tallyspark night-colors IN OUT [--policy drop]
-    python -m tallyspark word-count IN OUT [--preset clean|clean_upper|strip_lower|upper|lower|frequent] [--min-count N]
+    python -m tallyspark casualties IN OUT -state [--policy drop] [--single-file]
+    python -m tallyspark night-colors IN OUT [--policy drop] [--single-file]
+    python -m tallyspark word-count IN OUT [--preset clean|clean_upper|strip_lower|upper|lower|frequent] [--min-count N] [--single-file]
     python -m tallyspark char-count IN OUT
     python -m tallyspark job NAME TABLES_DIR OUT
     python -m tallyspark list
@@ -52,17 +52,20 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     c.add_argument("output")
     c.add_argument("key", help="-year, -month or -state")
     c.add_argument("--policy", choices=("fail", "drop"), default="fail")
+    c.add_argument("--single-file", action="store_true", help="write each output as one part file")
 
     n = sub.add_parser("night-colors", help="night accident counts per color, then the shares")
     n.add_argument("input")
     n.add_argument("output")
     n.add_argument("--policy", choices=("fail", "drop"), default="fail")
+    n.add_argument("--single-file", action="store_true", help="write each output as one part file")
 
     w = sub.add_parser("word-count", help="word counts of text lines")
     w.add_argument("input")
     w.add_argument("output")
     w.add_argument("--preset", choices=WORD_PRESETS, default="clean")
     w.add_argument("--min-count", type=int, default=None)
+    w.add_argument("--single-file", action="store_true", help="write one part file (bounded vocabularies)")
 
     ch = sub.add_parser("char-count", help="characters left after cleaning")
     ch.add_argument("input")
@@ -97,9 +100,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"tallyspark {args.command}").getOrCreate()
 
     if args.command == "casualties":
-        feeds.casualty_totals_job(read_lines(spark, _paths(args.input)), args.output, args.key, args.policy)
+        feeds.casualty_totals_job(read_lines(spark, _paths(args.input)), args.output, args.key, args.policy,
+                                  args.single_file)
     elif args.command == "night-colors":
-        feeds.night_color_job(read_lines(spark, _paths(args.input)), args.output, args.policy)
+        feeds.night_color_job(read_lines(spark, _paths(args.input)), args.output, args.policy, args.single_file)
     elif args.command in ("word-count", "char-count"):
         lines = read_lines(spark, _paths(args.input)).withColumnRenamed("value", "text")
         if args.command == "char-count":
@@ -107,7 +111,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             if args.preset == "frequent" and args.min_count is None:
                 raise SystemExit("the frequent preset needs --min-count")
-            text_plans.word_count_job(lines, args.output, args.preset, args.min_count)
+            text_plans.word_count_job(lines, args.output, args.preset, args.min_count, args.single_file)
     elif args.command == "job":
         jobs = table_jobs()
         if args.name not in jobs:

@@ -129,7 +129,8 @@ def casualties_ranked_from_lines(lines: DataFrame, by: str, policy: str = "fail"
     return ranked_collapsed(casualty_totals_from_lines(lines, flag, policy), flag, "casualties")
 
 
-def write_casualty_totals(lines: DataFrame, output: str, by: str, policy: str = "fail") -> DataFrame:
+def write_casualty_totals(lines: DataFrame, output: str, by: str, policy: str = "fail",
+                          single_file: bool = False) -> DataFrame:
     """Writes ``key<TAB>casualties`` lines in ascending byte order of the key to ``output``
     (which must not exist) and returns the totals. The totals - one row per key - are
     materialised once in the checkpoint folder, so later outputs reuse them and the input is
@@ -137,20 +138,22 @@ def write_casualty_totals(lines: DataFrame, output: str, by: str, policy: str =
     flag = check_key_flag(by)
     _check_policy(policy)
     totals = casualty_totals_from_lines(lines, flag, policy).checkpoint()
-    write_pairs(totals, output, flag, "casualties", [F.col(flag)])
+    write_pairs(totals, output, flag, "casualties", [F.col(flag)], single_file)
     return totals
 
 
-def casualty_totals_job(lines: DataFrame, output: str, by: str, policy: str = "fail") -> DataFrame:
+def casualty_totals_job(lines: DataFrame, output: str, by: str, policy: str = "fail",
+                        single_file: bool = False) -> DataFrame:
     """Writes the key-ordered totals to ``output`` and, for month and state, the ranked lines,
     largest first with equal totals collapsed, to ``output/Rank``. Refuses an existing output
-    folder. Returns the ranked result (the totals for year)."""
+    folder. Returns the ranked result (the totals for year). ``single_file`` writes each
+    output as one part file (the rows are already aggregated, one per key)."""
     flag = check_key_flag(by)
-    totals = write_casualty_totals(lines, output, flag, policy)
+    totals = write_casualty_totals(lines, output, flag, policy, single_file)
     if flag == "year":
         return totals
     ranked = ranked_collapsed(totals, flag, "casualties")
-    write_pairs(ranked, f"{output.rstrip('/')}/Rank", flag, "casualties", [F.col("rank")])
+    write_pairs(ranked, f"{output.rstrip('/')}/Rank", flag, "casualties", [F.col("rank")], single_file)
     return ranked
 
 
@@ -185,7 +188,8 @@ def night_color_share_from_lines(lines: DataFrame, policy: str = "fail") -> Data
     return collapsed_shares(counts, "color", "n")
 
 
-def write_night_color_counts(lines: DataFrame, output: str, policy: str = "fail") -> tuple[DataFrame, DataFrame]:
+def write_night_color_counts(lines: DataFrame, output: str, policy: str = "fail",
+                             single_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Writes ``color<TAB>n`` lines plus the ``total<TAB>n`` line in ascending byte order of
     the label to ``output``. Returns (per-color counts, counts with the total row); the
     per-color counts are materialised once in the checkpoint folder."""
@@ -194,15 +198,15 @@ def write_night_color_counts(lines: DataFrame, output: str, policy: str = "fail"
     with_total = counts.withColumn("is_total", F.lit(False)).unionByName(
         total.select(F.lit("total").alias("color"), "n", F.lit(True).alias("is_total"))
     )
-    write_pairs(with_total, output, "color", "n", [F.col("color"), F.col("is_total")])
+    write_pairs(with_total, output, "color", "n", [F.col("color"), F.col("is_total")], single_file)
     return counts, with_total
 
 
-def night_color_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
+def night_color_job(lines: DataFrame, output: str, policy: str = "fail", single_file: bool = False) -> DataFrame:
     """Writes the counts with the total line to ``output``, then ``color<TAB>pct`` lines by
     descending count to the sibling folder ``<output>Sort``; doubles are written unpadded
     (``50.0``). The input is read once. Returns the share rows."""
-    counts, _ = write_night_color_counts(lines, output, policy)
+    counts, _ = write_night_color_counts(lines, output, policy, single_file)
     shares = collapsed_shares(counts, "color", "n")
-    write_pairs(shares, output.rstrip("/") + "Sort", "color", "pct", [F.col("rank")])
+    write_pairs(shares, output.rstrip("/") + "Sort", "color", "pct", [F.col("rank")], single_file)
     return shares

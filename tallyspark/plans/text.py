@@ -119,11 +119,13 @@ def word_count_preset(lines: DataFrame, preset: str, min_count: int | None = Non
     return counts if min_count is None else at_least(counts, "n", min_count)
 
 
-def word_count_job(lines: DataFrame, output: str, preset: str = "clean", min_count: int | None = None) -> DataFrame:
+def word_count_job(lines: DataFrame, output: str, preset: str = "clean", min_count: int | None = None,
+                   single_file: bool = False) -> DataFrame:
     """Writes ``word<TAB>n`` lines in ascending byte order of the word, unquoted (quotes
-    inside tokens stay as they are), to ``output``, which must not exist. Returns the counts."""
+    inside tokens stay as they are), to ``output``, which must not exist. Returns the counts.
+    ``single_file`` gathers the vocabulary into one part file: only for bounded vocabularies."""
     counts = word_count_preset(lines, preset, min_count)
-    write_pairs(counts, output, "word", "n", [F.col("word")])
+    write_pairs(counts, output, "word", "n", [F.col("word")], single_file)
     return counts
 
 

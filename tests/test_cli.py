@@ -60,3 +60,14 @@ def test_job_runner(spark, sf0001, tmp_path):
     out = str(tmp_path / "table")
     main(["job", "casualties_by_state", sf0001, out], spark)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_single_file_outputs(spark, tmp_path):
+    src = write_text(tmp_path / "in.csv", ["1,2013-01-05,Ohio,a,b,1,3", "2,2013-02-10,Texas,a,b,0,2",
+                                          "3,2014-01-20,Texas,a,b,2,3", "4,2014-03-01,Utah,a,b,4,0"])
+    out = str(tmp_path / "out")
+    main(["casualties", src, out, "-state", "--single-file"], spark)
+    for folder in (out, out + "/Rank"):
+        assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+    assert read_folder(out) == ["Ohio\t4", "Texas\t7", "Utah\t4"]
+    assert read_folder(out + "/Rank") == ["Texas\t7", "Utah\t4"]
