@@ -59,9 +59,11 @@ def combine_saved_totals(lines: DataFrame, policy: str = "drop") -> DataFrame:
 
 def write_per_run(rows: DataFrame, output: str, label: str, value: str) -> None:
     """Writes each run's ``label<TAB>value`` lines in rank order to its own folder
-    ``<output>/run_name=<run>``. A run (one saved result file) is written by one task."""
+    ``<output>/run_name=<run>``. The rows are sorted globally by run and rank, so a large run
+    is spread over several tasks, and its part files, taken in name order, hold its lines in
+    rank order."""
     lines = rows.select("run_name", "rank", F.concat(F.col(label), F.lit("\t"), F.col(value).cast("string")).alias("value"))
-    ordered = lines.repartition("run_name").sortWithinPartitions("run_name", "rank")
+    ordered = lines.orderBy("run_name", "rank")
     ordered.select("run_name", "value").write.mode("errorifexists").partitionBy("run_name").text(output)
 
 
