@@ -19,7 +19,7 @@ from tallyspark.sources.feeds import (
     quarantined,
     valid_records,
 )
-from tallyspark.streaming.sinks import BATCH_COLUMN, compact, init_table, read_appended, with_snapshot, write_batch
+from tallyspark.streaming.sinks import BATCH_COLUMN, compact, init_table, read_appended, start_query, with_snapshot, write_batch
 
 # ---------------------------------------------------------------------------------------------
 # Incremental ingest of incident feed files
@@ -54,8 +54,10 @@ def ingest_feed_batch(lines: DataFrame, batch_id: int, output_dir: str) -> None:
         parsed.unpersist()
 
 
-def run_feed_ingest(line_stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Starts the ingest of a stream of feed lines (value, file_name, line_no)."""
+def run_feed_ingest(line_stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
+                    name: str | None = None, interval: str | None = None):
+    """Starts the ingest of a stream of feed lines (value, file_name, line_no); see
+    ``start_query`` for the trigger choices."""
     spark = line_stream.sparkSession
     paths = _ingest_paths(output_dir)
     sample = parse_incident_lines(spark.createDataFrame([], line_stream.schema))
@@ -66,12 +68,7 @@ def run_feed_ingest(line_stream: DataFrame, output_dir: str, checkpoint_dir: str
         line_stream.writeStream.foreachBatch(lambda df, bid: ingest_feed_batch(df, bid, output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start_query(writer, available_now, interval, name)
 
 
 def ingested_records(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -101,19 +98,16 @@ def upsert_reports_batch(reports: DataFrame, batch_id: int, table_dir: str) -> N
     write_batch(latest.select(*INCIDENT_COLUMNS), table_dir, batch_id)
 
 
-def run_report_upsert(report_stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Starts the upsert of a stream of incident reports into ``table_dir``."""
+def run_report_upsert(report_stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+                      name: str | None = None, interval: str | None = None):
+    """Starts the upsert of a stream of incident reports into ``table_dir``; see
+    ``start_query`` for the trigger choices."""
     init_table(report_stream.sparkSession, table_dir, report_stream.select(*INCIDENT_COLUMNS).schema)
     writer = (
         report_stream.writeStream.foreachBatch(lambda df, bid: upsert_reports_batch(df, bid, table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start_query(writer, available_now, interval, name)
 
 
 def _latest_reports(rows: DataFrame) -> DataFrame:

@@ -115,3 +115,22 @@ def compact(spark: SparkSession, table_dir: str, reduce) -> int | None:
 def compact_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
     """Snapshot of the latest row of every key (see ``compact``)."""
     return compact(spark, table_dir, lambda rows: _reduce_latest(rows, keys))
+
+
+def start_query(writer, available_now: bool = True, interval: str | None = None, name: str | None = None):
+    """Starts a configured ``DataStreamWriter``.
+
+    ``available_now`` processes what has arrived and returns once it is done (for scheduled
+    runs); otherwise the query keeps running, triggered every ``interval`` (such as
+    '1 minute') or as soon as the previous micro-batch ends, and the caller owns the returned
+    handle (``stop()``, ``awaitTermination()``). ``name`` names the query for monitoring."""
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query

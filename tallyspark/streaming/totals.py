@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans import accidents as accident_plans
 from tallyspark.plans import incidents as incident_plans
 from tallyspark.plans import text as text_plans
-from tallyspark.streaming.sinks import batch_writer, init_table, read_latest
+from tallyspark.streaming.sinks import batch_writer, init_table, read_latest, start_query
 
 
 def run_update_query(
@@ -28,12 +28,10 @@ def run_update_query(
     checkpoint_dir: str,
     available_now: bool = True,
     name: str | None = None,
+    interval: str | None = None,
 ):
-    """Starts ``aggregated`` (a streaming aggregate) in update mode into ``output_dir``.
-
-    With ``available_now`` the query processes what has arrived and stops (scheduled runs);
-    otherwise it keeps running and the caller owns the returned query handle.
-    """
+    """Starts ``aggregated`` (a streaming aggregate) in update mode into ``output_dir``; see
+    ``start_query`` for the trigger choices."""
     spark = aggregated.sparkSession
     init_table(spark, output_dir, aggregated.schema)
     writer = (
@@ -41,14 +39,7 @@ def run_update_query(
         .foreachBatch(batch_writer(output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start_query(writer, available_now, interval, name)
 
 
 def state_casualty_totals(incident_stream: DataFrame) -> DataFrame:

@@ -17,25 +17,22 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.numbers import casualties, casualties_or_zero
-from tallyspark.streaming.sinks import batch_writer, init_table, read_appended
+from tallyspark.streaming.sinks import batch_writer, init_table, read_appended, start_query
 
 HOUR_MICROS = 3_600_000_000
 
 
-def run_append_query(windowed: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Starts ``windowed`` in append mode into ``output_dir``; see ``run_update_query``."""
+def run_append_query(windowed: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
+                     name: str | None = None, interval: str | None = None):
+    """Starts ``windowed`` in append mode into ``output_dir``; see ``start_query`` for the
+    trigger choices."""
     init_table(windowed.sparkSession, output_dir, windowed.schema)
     writer = (
         windowed.writeStream.outputMode("append")
         .foreachBatch(batch_writer(output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start_query(writer, available_now, interval, name)
 
 
 def hourly_report_windows(incidents: DataFrame, lateness: str = "1 hour") -> DataFrame:

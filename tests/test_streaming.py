@@ -250,3 +250,19 @@ def test_upsert_on_odd_tables(spark, data_root, tmp_path):
     _run_twice(spark, files, landing, full.schema, lambda s: s, ingest.run_report_upsert, work)
     got = ingest.read_report_table(spark, f"{work}/out")
     assert_same_rows(got.collect(), incident_plans.latest_incident_reports(full).collect(), "odd upsert")
+
+
+def test_continuous_query_with_interval(spark, sf001, staged):
+    files, landing, work = staged("incidents", 2, "reported_at")
+    full = spark.read.parquet(table_path(sf001, "incidents"))
+    land(files, landing)
+    query = totals.run_update_query(
+        totals.state_casualty_totals(stream_folder(spark, landing, full.schema, 1)),
+        f"{work}/out", f"{work}/ck", available_now=False, name="state_totals_test", interval="1 second",
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = totals.current_totals(spark, f"{work}/out", ["state"], ["state", "casualties"])
+    assert_same_rows(got.collect(), incident_plans.casualties_by_state(full).collect(), "continuous")
