@@ -71,3 +71,10 @@ def test_single_file_outputs(spark, tmp_path):
         assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
     assert read_folder(out) == ["Ohio\t4", "Texas\t7", "Utah\t4"]
     assert read_folder(out + "/Rank") == ["Texas\t7", "Utah\t4"]
+
+
+def test_list_names_every_job(capsys):
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(table_jobs())
+    assert {"casualties_by_state", "word_count_clean", "streaming_word_count", "night_color_share"} <= set(listed)
