@@ -99,6 +99,18 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold_case:
     return mix(out)
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` consecutive bytes. For short stretches of text."""
+    n = max(0, len(data) - size + 1)
+    up, down = _tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    out = (sums[size:] - sums[:n]) * down[:n] if n else np.zeros(0, np.uint64)
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xBF58476D1CE4E5B9)
+    return out
+
+
 def window_hashes(hashes: np.ndarray, size: int, second: bool = False) -> np.ndarray:
     """A hash of every `size` consecutive word hashes, across text limits too; windows that
     matter are chosen with `window_starts`. second: an independent hash of the same windows."""
@@ -133,7 +145,20 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
-def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The texts that lie back to back in `data`, as an Arrow column."""
-    limits = pa.py_buffer(np.ascontiguousarray(bounds, np.int64))
-    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, limits, pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.string())
+def within(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of n positions lie in one of these ranges, which don't overlap."""
+    change = np.zeros(n + 1, np.int8)
+    change[begin] = 1
+    change[end] -= 1
+    return np.cumsum(change[:n], dtype=np.int8).view(bool)
+
+
+def limits(sizes: np.ndarray) -> np.ndarray:
+    """Where pieces of these sizes start when they lie back to back, with the end as one more."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def column(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The texts (or byte strings) that lie back to back in `data`, as an Arrow column."""
+    places = pa.py_buffer(np.ascontiguousarray(bounds, np.int32))
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, places, pa.py_buffer(np.ascontiguousarray(data))])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
 SENT = "slice int, block int, hashes binary, more binary"
 ANSWERS = "block int, slice int, bits binary"
@@ -53,7 +53,7 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         known = F.lit(limits)
         block = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) < rank, at + step).otherwise(at))
     rows = docs.select("doc_id", "text", block.cast("int").alias("block"))
-    return Blocks(rows.repartition(count, "block"), count, max(1, count.bit_length()), size)
+    return Blocks(rows.repartition(count, "block"), count, max(1, count.bit_length() - 1), size)
 
 
 def ids(table: pa.Table) -> np.ndarray:

@@ -94,7 +94,7 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, b
         repeated = np.zeros(len(windows.keys), bool)
         repeated[chosen] = earlier[at]
         repeated |= _after_first(windows, blocks.ids(table))
-        return _kept(table["doc_id"], windows, windows.starts[repeated], size)
+        return _kept(table["doc_id"], windows, windows.starts[repeated])
 
     sketched = blocks.in_other_blocks(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT))
     sent = dealt.rows.groupBy("block").cogroup(sketched.groupBy("block")).applyInArrow(exact, blocks.SENT)
@@ -119,21 +119,22 @@ def _after_first(windows: _Windows, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _kept(doc_ids: pa.ChunkedArray, windows: _Windows, repeated: np.ndarray, size: int) -> pa.Table:
+def _kept(doc_ids: pa.ChunkedArray, windows: _Windows, repeated: np.ndarray) -> pa.Table:
     """The documents without the words that these windows cover."""
     n = len(windows.begin)
-    removed = arrays.covered(repeated, repeated + size, n)
+    removed = arrays.covered(repeated, repeated + windows.size, n)
     text = arrays.text_of(windows.first)
     kept = np.flatnonzero(~removed)
     follows = kept[:-1][text[kept[:-1]] == text[kept[1:]]]  # kept words with another behind them
     data, gaps = windows.data.copy(), windows.end[follows]
     data[gaps] = 0x20
-    stays = arrays.covered(windows.begin[kept], windows.end[kept], len(data))
+    stays = arrays.within(windows.begin[kept], windows.end[kept], len(data))
     stays[gaps] = True
-    before = np.concatenate([[0], np.cumsum(stays)])
+    count = len(doc_ids)
+    sizes = np.bincount(text[kept], (windows.end - windows.begin)[kept], count) + np.bincount(text[follows], minlength=count)
     return pa.table({
         "doc_id": doc_ids.cast(pa.int64()),
-        "text": arrays.strings(data[stays], before[windows.bounds]),
+        "text": arrays.column(data[stays], arrays.limits(sizes), pa.string()),
         "n_words": np.diff(windows.first),
-        "n_removed": np.bincount(text[removed], minlength=len(doc_ids)),
+        "n_removed": np.bincount(text[removed], minlength=count),
     })
