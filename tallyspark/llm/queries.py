@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import window_dedup
+from tallyspark.llm import suffix_dedup, window_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +17,10 @@ def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_words, n_removed and the SHA-256 of the kept text."""
     kept = window_dedup.remove_repeated_windows(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier document has: doc_id,
+    n_bytes, n_removed, n_spans and the SHA-256 of the remaining bytes."""
+    kept = suffix_dedup.remove_repeated_strings(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
