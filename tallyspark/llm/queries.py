@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import suffix_dedup, window_dedup
+from tallyspark.llm import languages, licences, mixing, personal_data, quality, suffix_dedup, window_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,38 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_bytes, n_removed, n_spans and the SHA-256 of the remaining bytes."""
     kept = suffix_dedup.remove_repeated_strings(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known licence that a document consists of or carries as a line of its own."""
+    return licences.find_licences(table(spark, tables_dir, "documents"), licences.notices(spark))
+
+
+def surrogates_for_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data and credentials."""
+    return personal_data.replace_personal_data(table(spark, tables_dir, "documents"), key="tallyspark")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which to train on the documents, with small sources repeated up to four
+    times."""
+    drawn = mixing.mix_sources(table(spark, tables_dir, "documents"))
+    return drawn.select("doc_id", "source", "n_words", "epoch", "slot", "place")
+
+
+def quality_judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality statistics of every document, and whether it is kept."""
+    judged = quality.judge_quality(table(spark, tables_dir, "documents"))
+    return judged.drop("lang", "source")
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of the documents, by their id, from which nothing is learnt."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def languages_identified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    model = languages.learn(docs.where(~_held_out()))
+    return languages.identify_languages(docs, model).withColumn("held_out", _held_out())
