@@ -7,8 +7,11 @@ was given, and the byte-level steps run over short slices.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SLICE = 1 << 17
 _SEED = np.random.Generator(np.random.PCG64(20240607))
@@ -24,6 +27,10 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+#: Bytes of words of letters alone, digits and punctuation beyond ASCII included.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[0x30:0x3A] = False
+
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes back to back, and the position where each text starts, with the end
@@ -39,6 +46,18 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def small(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about this many bytes of text, which bounds what the steps
+    on a batch hold. A longer text is a batch of its own."""
+    for batch in batches:
+        ends = limits(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every run of bytes of this kind, and for each text the index of
     its first word (with the number of words as one more). Words never span two texts."""
@@ -162,3 +181,19 @@ def column(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The texts (or byte strings) that lie back to back in `data`, as an Arrow column."""
     places = pa.py_buffer(np.ascontiguousarray(bounds, np.int32))
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, places, pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def pieces(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every `size` consecutive characters of each word, and its word."""
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    ends = np.append(chars, len(data))
+    word = np.searchsorted(bounds, chars, "right") - 1
+    n = max(0, len(chars) - size + 1)
+    inside = word[:n] == word[size - 1 : size - 1 + n]
+    return chars[:n][inside], ends[size : size + n][inside], word[:n][inside]
+
+
+def framed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words back to back, each between spaces that mark where it starts and ends."""
+    data = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8)
+    return data, limits(np.array([len(w) + 2 for w in words], np.int64))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.llm import arrays
 
@@ -21,9 +22,6 @@ KEPT_PIECES = 40_000
 PIECE = 5
 UNKNOWN = "und"
 
-_LETTERS = np.zeros(256, bool)
-_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-
 
 class Model(NamedTuple):
     """Log frequencies by language. tables: for words, then for pieces from the longest to
@@ -33,22 +31,6 @@ class Model(NamedTuple):
     tables: list[tuple[np.ndarray, np.ndarray]]
 
 
-def _pieces(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every `size` consecutive characters of each word, and its word."""
-    chars = np.flatnonzero((data & 0xC0) != 0x80)
-    ends = np.append(chars, len(data))
-    word = np.searchsorted(bounds, chars, "right") - 1
-    n = max(0, len(chars) - size + 1)
-    inside = word[:n] == word[size - 1 : size - 1 + n]
-    return chars[:n][inside], ends[size : size + n][inside], word[:n][inside]
-
-
-def _framed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The words back to back, each between spaces that mark where it starts and ends."""
-    data = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8)
-    return data, arrays.limits(np.array([len(w) + 2 for w in words], np.int64))
-
-
 def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
     """Learns word and piece frequencies from documents with a language. What reaches the
     driver is bounded by the numbers of languages and of words and pieces kept for each."""
@@ -58,9 +40,9 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
         known = known.sample(sample / count, seed=1)
 
     def count_words(batches):
-        for batch in batches:
+        for batch in arrays.small(batches):
             data, bounds = arrays.utf8(batch["text"])
-            begin, end, first = arrays.words(data, bounds, _LETTERS)
+            begin, end, first = arrays.words(data, bounds, arrays.LETTERS)
             langs, code = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
             keys = arrays.span_hashes(data, begin, end) + code[arrays.text_of(first)].astype(np.uint64)
             _, one, n = np.unique(keys, return_index=True, return_counts=True)
@@ -70,10 +52,10 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
 
     def count_pieces(batches):
         for batch in batches:
-            data, bounds = _framed(batch["word"].to_pylist())
+            data, bounds = arrays.framed(batch["word"].to_pylist())
             n, langs = batch["n"].to_numpy(), np.array(batch["lang"].to_pylist(), object)
             for size in range(1, PIECE + 1):
-                begin, end, word = _pieces(data, bounds, size)
+                begin, end, word = arrays.pieces(data, bounds, size)
                 columns = [pa.array(langs[word], pa.string()), pa.array(np.full(len(word), size), pa.int32()), pa.array(arrays.span_hashes(data, begin, end).view(np.int64)), pa.array(n[word])]
                 yield pa.record_batch(columns, names=["lang", "size", "hash", "n"])
 
@@ -103,8 +85,6 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
 def _most_frequent(rows: DataFrame, by: list[str], n: int) -> DataFrame:
     """The n rows with the largest count for each key, and those equal to the last of them
     left out beyond n by their order."""
-    from pyspark.sql.window import Window
-
     rest = [c for c in rows.columns if c not in (*by, "n")]
     order = Window.partitionBy(*by).orderBy(F.desc("n"), *rest)
     return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place")
@@ -128,11 +108,11 @@ def _scores(model: Model, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
         out[known] = model.tables[0][1][at[known]]
     unseen = np.flatnonzero(~known)
     if len(unseen):
-        data, bounds = _framed([words[i] for i in unseen.tolist()])
+        data, bounds = arrays.framed([words[i] for i in unseen.tolist()])
         sums, places = np.zeros((len(unseen), len(model.languages))), np.zeros(len(unseen))
         done = np.zeros(len(data), bool)
         for size, table in zip(range(PIECE, 0, -1), model.tables[1:]):
-            begin, end, word = _pieces(data, bounds, size)
+            begin, end, word = arrays.pieces(data, bounds, size)
             found, where = _found(arrays.span_hashes(data, begin, end), table)
             new = found & ~done[begin]
             done[begin[new]] = True
@@ -147,7 +127,7 @@ def predict(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the index of its likeliest language (-1: no letters) and that
     language's probability."""
     data, bounds = arrays.utf8(pc.utf8_lower(texts))
-    begin, end, first = arrays.words(data, bounds, _LETTERS)
+    begin, end, first = arrays.words(data, bounds, arrays.LETTERS)
     hashes, one, at = np.unique(arrays.span_hashes(data, begin, end), return_index=True, return_inverse=True)
     raw = data.tobytes()
     scores = _scores(model, [raw[a:b] for a, b in zip(begin[one].tolist(), end[one].tolist())], hashes)
@@ -175,7 +155,7 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def guess(batches):
-        for batch in batches:
+        for batch in arrays.small(batches):
             best, chance = predict(model, batch["text"]) if model.languages else (np.full(len(batch), -1), np.zeros(len(batch)))
             names = np.array([*model.languages, UNKNOWN], object)[best]
             yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(names, pa.string()), pa.array(chance, pa.float64())], names=["doc_id", "lang_pred", "score"])

@@ -128,7 +128,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, lang string, source string, " + ", ".join(f"{s} long" for s in _STATISTICS)
 
     def count(batches):
-        for batch in batches:
+        for batch in arrays.small(batches):
             found = statistics(batch["text"])
             columns = [batch["doc_id"].cast(pa.int64()), batch["lang"], batch["source"], *(pa.array(found[s], pa.int64()) for s in _STATISTICS)]
             yield pa.record_batch(columns, names=["doc_id", "lang", "source", *_STATISTICS])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import languages, licences, mixing, personal_data, quality, suffix_dedup, window_dedup
+from tallyspark.llm import benchmarks, languages, licences, mixing, personal_data, quality, suffix_dedup, toxicity, window_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,24 @@ def languages_identified(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     model = languages.learn(docs.where(~_held_out()))
     return languages.identify_languages(docs, model).withColumn("held_out", _held_out())
+
+
+def toxicity_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(~_held_out())))
+    return scored.withColumns({"held_out": _held_out(), "predicted": (F.col("score") >= 0.5).cast("int")})
+
+
+def benchmark_text_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of every document that also stand in a benchmark item, ten in a row: doc_id,
+    n_words, n_hit, n_items, the SHA-256 of the items' ids, and contaminated."""
+    found = benchmarks.find_benchmark_text(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
