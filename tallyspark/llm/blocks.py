@@ -117,6 +117,24 @@ def in_earlier_blocks(sent: DataFrame) -> DataFrame:
     return sent.groupBy("slice").applyInArrow(lambda table: _answer(table, earlier=True), ANSWERS)
 
 
+def _count(table: pa.Table) -> pa.Table:
+    parts = [unpacked(x) for x in table["hashes"].to_pylist()]
+    _, at, n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    counts = np.minimum(n, 255).astype(np.uint8)[at]
+    rows = [x.tobytes() for x in np.split(counts, np.cumsum([len(x) for x in parts])[:-1])]
+    return pa.table([table["block"], table["slice"], pa.array(rows, pa.binary())], schema=_ANSWERS)
+
+
+def block_counts(sent: DataFrame) -> DataFrame:
+    """For each hash that a block sent, how many blocks sent it (255: that many or more)."""
+    return sent.groupBy("slice").applyInArrow(_count, ANSWERS)
+
+
+def counts(table: pa.Table) -> np.ndarray:
+    """The counts of the sorted distinct hashes that this block sent, in their order."""
+    return np.frombuffer(b"".join(table.sort_by("slice")["bits"].to_pylist()), np.uint8)
+
+
 def answers(table: pa.Table, hashes: np.ndarray, bits: int, slice_bits: int) -> np.ndarray:
     """The answers to the sorted distinct hashes that this block sent, in their order."""
     limits = np.searchsorted(hashes, np.arange(1, 1 << slice_bits, dtype=np.uint64) << np.uint64(bits - slice_bits))

@@ -161,3 +161,17 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(names, pa.string()), pa.array(chance, pa.float64())], names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(guess, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The documents, all their columns unchanged, whose language is found with at least this
+    probability. A model without languages rejects nothing."""
+    if not model.languages:
+        return docs
+
+    def keep(batches):
+        for batch in arrays.small(batches):
+            best, chance = predict(model, batch["text"])
+            yield batch.filter(pa.array((best >= 0) & (chance >= least)))
+
+    return docs.mapInArrow(keep, docs.schema)

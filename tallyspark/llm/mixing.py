@@ -10,6 +10,8 @@ from pyspark.sql.window import Window
 
 BLOCKS = 4096
 MAX_REPEATS = 4.0
+#: Most sources whose budgets are sent to every task; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 _EXPONENTS = 32
 _WORDS = r"[^ \t\n\x0B\f\r]+"
@@ -90,6 +92,9 @@ def mix_sources(
         .groupBy("place")
         .agg(F.first(F.floor("repeats")).alias("rounds"), F.max(F.when(F.col("middle") < left, F.col("slot"))).alias("last"))
     )
+    drawn = drawn.checkpoint()
+    if drawn.count() <= BROADCAST_SOURCES:
+        drawn = F.broadcast(drawn)
     times = F.col("drawn.rounds") + F.when(F.col("docs.slot") <= F.col("drawn.last"), 1).otherwise(0)
     rows = marked.alias("docs").join(drawn.alias("drawn"), "place")
     kept = [F.col(f"docs.`{c}`") for c in marked.columns if c.lower() not in ("epoch", "place")]

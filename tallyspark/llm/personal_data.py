@@ -197,6 +197,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(replace, "doc_id long, text string, n_replaced long, kinds map<string,long>")
 
 
+def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
+    """The documents with surrogates in their texts, all other columns unchanged."""
+    secret, place = key.encode(), docs.columns.index("text")
+
+    def replace(batches):
+        for batch in batches:
+            texts = [None if text is None else replaced(text, secret)[0] for text in batch["text"].to_pylist()]
+            yield batch.set_column(place, "text", pa.array(texts, batch.schema.field("text").type))
+
+    return docs.mapInArrow(replace, docs.schema)
+
+
 def collisions(docs: DataFrame, key: str) -> DataFrame:
     """Surrogates that stand for two or more entities, or that are themselves an entity of some
     document: rows of surrogate and n_entities. Choose another key if one matters."""

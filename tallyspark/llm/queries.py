@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import benchmarks, languages, licences, mixing, personal_data, quality, suffix_dedup, toxicity, window_dedup
+from tallyspark.llm import benchmarks, languages, licences, mixing, personal_data, quality, similarity_join, suffix_dedup, toxicity, window_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def benchmark_text_found(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def similar_documents_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of near copies: doc_id, n_shingles and component_id."""
+    return similarity_join.link_similar(table(spark, tables_dir, "documents"))
