@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ SIMILARITY = 80
 #: Documents in a group of the matrix, about.
 GROUP_DOCUMENTS = 32
 
-_CELLS_PER_BYTE = 16
+_CELLS_PER_BYTE = 4
 _SETS = "doc_id long, n_shingles long, key binary, tokens binary, prefix array<long>"
 
 
@@ -108,26 +109,48 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(of[0], "a").join(of[1], "b").mapInArrow(compare, "a binary, b binary")
 
 
+def _central_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs each document (a) with the one (b) that is most often the most central among the
+    documents of about its size that share one of its rare tokens. Near copies of one original
+    are often too different from each other to link, but not from the original, which has the
+    fewest shingles that no other document has."""
+    scale = F.log("n_shingles") / math.log(100 / percent)
+    sizes = F.array(F.floor(scale), -1 - F.floor(scale + 0.5))  # similar sizes agree in one
+    own = F.col("n_shingles") - F.octet_length("tokens") / 8
+    tokens = sets.select("key", own.alias("own"), F.explode("prefix").alias("token"), sizes.alias("sizes")).withColumn("size", F.explode("sizes")).drop("sizes")
+    central = tokens.groupBy("token", "size").agg(F.min(F.struct("own", "key")).alias("center"), F.max("key").alias("last"), F.min("key").alias("first"))
+    central = central.where("first != last").select("token", "size", "center")
+    votes = tokens.join(central, ["token", "size"]).where("key != center.key").groupBy(F.col("key").alias("a"), "center").count()
+    return votes.groupBy("a").agg(F.max_by("center.key", F.struct("count", -F.col("center.own"), "center.key")).alias("b"))
+
+
 def _matrix_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different components. groups: key, component and group."""
-    placed = sets.select("key", F.explode("prefix").alias("token")).join(groups, "key")
+    # The shared tokens of a document limit how large a document it can link with at all.
+    largest = F.floor(F.octet_length("tokens") / 8 * (100 + percent) / percent + 1e-6) - F.col("n_shingles")
+    placed = sets.select("key", F.col("n_shingles").alias("n"), largest.alias("largest"), F.explode("prefix").alias("token")).join(groups, "key")
+    sizes = placed.groupBy("token").agg(F.min("n").alias("least_n"), F.max("largest").alias("most_largest"))
+    placed = placed.join(sizes, "token").where("least_n <= largest and n <= most_largest").drop("least_n", "most_largest")
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = placed.join(mixed.select("token"), "token").checkpoint()
-    matrix = placed.select("token", F.col("component").alias("other"), F.col("group").alias("other_group")).distinct()
-    queries = placed.join(matrix, "token").where("component < other").select("key", "other", "other_group").distinct()
+    matrix = placed.groupBy("token", F.col("component").alias("other"), F.col("group").alias("other_group")).agg(F.min("n").alias("other_n"), F.max("largest").alias("other_largest"))
+    fits = (F.col("component") < F.col("other")) & (F.col("other_n") <= F.col("largest")) & (F.col("n") <= F.col("other_largest"))
+    queries = placed.join(matrix, (placed["token"] == matrix["token"]) & fits).select("key", "other", "other_group").distinct()
 
     def unite(table: pa.Table) -> pa.Table:
         union = np.unique(np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64))
-        return pa.table({"other": table["component"][:1], "other_group": table["group"][:1], "union": pa.array([union.tobytes()], pa.binary())})
+        return pa.table({"other": table["component"][:1], "other_group": table["group"][:1], "union": pa.array([union.tobytes()], pa.binary()), "least": [pc.min(table["n_shingles"]).as_py()]})
 
-    members = sets.select("key", "tokens").join(groups, "key")
+    members = sets.select("key", "n_shingles", "tokens").join(groups, "key")
     opened = members.join(matrix.select(F.col("other").alias("component"), F.col("other_group").alias("group")).distinct(), ["component", "group"], "left_semi")
-    unions = opened.groupBy("component", "group").applyInArrow(unite, "other binary, other_group int, union binary")
+    unions = opened.groupBy("component", "group").applyInArrow(unite, "other binary, other_group int, union binary, least long")
 
     def bound(batches):
         for batch in batches:
             most = np.array([_overlap(x.as_py(), y.as_py()) for x, y in zip(batch["tokens"], batch["union"])], np.int64)
-            kept = pa.array(100 * most >= percent * batch["n_shingles"].to_numpy())
+            # No member is smaller than the least, and what it has beyond the overlap counts too.
+            union = batch["n_shingles"].to_numpy() + np.maximum(batch["least"].to_numpy() - most, 0)
+            kept = pa.array(100 * most >= percent * union)
             yield batch.select(["key", "other", "other_group"]).filter(kept)
 
     asked = queries.join(sets.select("key", "n_shingles", "tokens"), "key").join(unions, ["other", "other_group"])
@@ -142,8 +165,8 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMI
 
     Words are runs of characters other than ASCII whitespace, with A to Z in lower case; a text
     of fewer words has one shingle, all of them. Documents with equal sets become one. Each is
-    then compared with the first document that shares most of the rarest fifth of its tokens,
-    and what links so far forms groups of similar documents. The matrix holds which tokens occur
+    then compared with the most central document that shares its rarest tokens, and what links
+    so far forms groups of similar documents. The matrix holds which tokens occur
     in which group. A document is a query to the groups of other components that share one of
     its rare tokens; the overlap with a group's token union bounds the similarity with every
     member, and only groups that pass are opened and compared one by one. Large components
@@ -155,11 +178,7 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMI
     """
     every = _sets(docs, size, percent, block_bytes).checkpoint()
     sets = every.where("key is not null").groupBy("key").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("prefix").alias("prefix")).checkpoint()
-    tokens = sets.select("key", F.explode("prefix").alias("token"))
-    firsts = tokens.groupBy("token").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b != last").select("token", "b")
-    votes = tokens.join(firsts, "token").where("key != b").groupBy(F.col("key").alias("a"), "b").count()
-    pairs = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = _linked(pairs, sets, percent).checkpoint()
+    links = _linked(_central_partners(sets, percent), sets, percent).checkpoint()
     near = connected(links)
     placed = sets.select("key").join(near.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("component", "key").alias("component"))
     sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("n_groups"))

@@ -15,7 +15,7 @@ from tallyspark.llm import arrays, blocks
 WINDOW_WORDS = 13
 #: Cells of the count-min row for every byte of text; more cells let fewer unrepeated windows
 #: through to the exact pass. Sparse rows cost no more for being wide.
-CELLS_PER_BYTE = 16
+CELLS_PER_BYTE = 4
 
 _RESULT = "doc_id long, text string, n_words long, n_removed long"
 
