@@ -125,7 +125,8 @@ def _central_partners(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _matrix_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different components. groups: key, component and group."""
+    """Links between documents of different components. groups: key, component,
+    members (of the component) and group."""
     # The shared tokens of a document limit how large a document it can link with at all.
     largest = F.floor(F.octet_length("tokens") / 8 * (100 + percent) / percent + 1e-6) - F.col("n_shingles")
     placed = sets.select("key", F.col("n_shingles").alias("n"), largest.alias("largest"), F.explode("prefix").alias("token")).join(groups, "key")
@@ -133,16 +134,18 @@ def _matrix_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     placed = placed.join(sizes, "token").where("least_n <= largest and n <= most_largest").drop("least_n", "most_largest")
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = placed.join(mixed.select("token"), "token").checkpoint()
-    matrix = placed.groupBy("token", F.col("component").alias("other"), F.col("group").alias("other_group")).agg(F.min("n").alias("other_n"), F.max("largest").alias("other_largest"))
-    fits = (F.col("component") < F.col("other")) & (F.col("other_n") <= F.col("largest")) & (F.col("n") <= F.col("other_largest"))
+    matrix = placed.groupBy("token", F.col("members").alias("other_members"), F.col("component").alias("other"), F.col("group").alias("other_group")).agg(F.min("n").alias("other_n"), F.max("largest").alias("other_largest"))
+    # Documents of the smaller component ask the groups of the larger, which are fewer.
+    asks = F.struct("members", "component") < F.struct("other_members", "other")
+    fits = asks & (F.col("other_n") <= F.col("largest")) & (F.col("n") <= F.col("other_largest"))
     queries = placed.join(matrix, (placed["token"] == matrix["token"]) & fits).select("key", "other", "other_group").distinct()
 
     def unite(table: pa.Table) -> pa.Table:
         union = np.unique(np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64))
         return pa.table({"other": table["component"][:1], "other_group": table["group"][:1], "union": pa.array([union.tobytes()], pa.binary()), "least": [pc.min(table["n_shingles"]).as_py()]})
 
-    members = sets.select("key", "n_shingles", "tokens").join(groups, "key")
-    opened = members.join(matrix.select(F.col("other").alias("component"), F.col("other_group").alias("group")).distinct(), ["component", "group"], "left_semi")
+    stored = sets.select("key", "n_shingles", "tokens").join(groups, "key")
+    opened = stored.join(matrix.select(F.col("other").alias("component"), F.col("other_group").alias("group")).distinct(), ["component", "group"], "left_semi")
     unions = opened.groupBy("component", "group").applyInArrow(unite, "other binary, other_group int, union binary, least long")
 
     def bound(batches):
@@ -181,8 +184,8 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMI
     links = _linked(_central_partners(sets, percent), sets, percent).checkpoint()
     near = connected(links)
     placed = sets.select("key").join(near.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("component", "key").alias("component"))
-    sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("n_groups"))
-    groups = placed.join(sizes, "component").select("key", "component", F.pmod(F.xxhash64("key"), F.col("n_groups")).cast("int").alias("group")).checkpoint()
+    sizes = placed.groupBy("component").agg(F.count("*").alias("members"))
+    groups = placed.join(sizes, "component").select("key", "component", "members", F.pmod(F.xxhash64("key"), F.ceil(F.col("members") / GROUP_DOCUMENTS)).cast("int").alias("group")).checkpoint()
     more = _matrix_links(sets, groups, percent)
     whole = connected(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = every.join(whole.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()
