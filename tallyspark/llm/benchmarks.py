@@ -54,7 +54,8 @@ def _term_filter(terms: DataFrame) -> np.ndarray:
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The inverted index of these terms: term, row_key (of the document row) and positions,
-    the places of the term among the words of the text."""
+    the places of the term among the words of the text. A few other terms that pass the filter
+    are in it too; joining with the wanted ones leaves them out."""
     wanted = _term_filter(terms)
 
     def index(batches):
@@ -72,7 +73,7 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(some)), pa.int32()), pa.array(some - first[text], pa.int32()))
             yield pa.record_batch([pa.array(hashes[some[heads]].view(np.int64)), batch["row_key"].take(pa.array(text[heads])), lists], names=["term", "row_key", "positions"])
 
-    return docs.select(_ROW, "text").mapInArrow(index, "term long, row_key long, positions array<int>").join(terms.select("term").distinct(), "term", "left_semi")
+    return docs.select(_ROW, "text").mapInArrow(index, "term long, row_key long, positions array<int>")
 
 
 def frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
