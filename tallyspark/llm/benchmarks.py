@@ -12,7 +12,7 @@ from tallyspark.llm import arrays
 
 PHRASE_WORDS = 10
 #: How many of a phrase's terms, rarest first, have their lists intersected.
-RAREST_TERMS = 3
+RAREST_TERMS = 2
 
 _FILTER_BITS = 20
 _ROW = F.xxhash64("doc_id", "text").alias("row_key")
@@ -133,10 +133,12 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, size: int = PHRASE_WO
     wanted = phrases(items, size).checkpoint()
     terms = rarest_terms(docs, wanted).checkpoint()
     lists = postings(docs, terms).join(terms, "term")
-    starts = lists.select("row_key", "first", "second", "size", "n_terms", "offset", F.explode("positions").alias("start"))
-    starts = starts.select("row_key", "first", "second", "size", "n_terms", "offset", (F.col("start") - F.col("offset")).alias("start"))
-    agreed = starts.groupBy("row_key", "first", "second", "size", "n_terms", "start").agg(F.bit_or(F.pow(F.lit(2), F.col("offset")).cast("long")).alias("offsets"))
-    agreed = agreed.where((F.bit_count("offsets") == F.col("n_terms")) & (F.col("start") >= 0)).join(wanted.drop("terms"), ["first", "second", "size"])
+    phrase = F.xxhash64("first", "second", "size").alias("phrase")
+    starts = lists.select("row_key", phrase, "offset", F.explode("positions").alias("position"))
+    starts = starts.select("row_key", "phrase", (F.col("position") - F.col("offset")).alias("start"), "offset")
+    agreed = starts.where("start >= 0").groupBy("row_key", "phrase", "start").agg(F.bit_or(F.expr("shiftleft(1, offset)")).alias("offsets"))
+    agreed = agreed.join(wanted.drop("terms").withColumn("phrase", phrase), "phrase")
+    agreed = agreed.where(F.bit_count("offsets") == F.least("size", F.lit(RAREST_TERMS)))
     places = agreed.groupBy("row_key").agg(F.collect_list(F.struct("start", "size", "first", "second", "items")).alias("places"))
     joined = docs.select("doc_id", "text", _ROW).join(places, "row_key", "left")
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
