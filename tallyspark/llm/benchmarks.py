@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,7 +15,10 @@ PHRASE_WORDS = 10
 RAREST_TERMS = 2
 
 _FILTER_BITS = 20
-_ROW = F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
 
 
 def phrases(items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
@@ -73,7 +76,7 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(some)), pa.int32()), pa.array(some - first[text], pa.int32()))
             yield pa.record_batch([pa.array(hashes[some[heads]].view(np.int64)), batch["row_key"].take(pa.array(text[heads])), lists], names=["term", "row_key", "positions"])
 
-    return docs.select(_ROW, "text").mapInArrow(index, "term long, row_key long, positions array<int>")
+    return docs.select(_row_key(), "text").mapInArrow(index, "term long, row_key long, positions array<int>")
 
 
 def frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, size: int = PHRASE_WO
     agreed = agreed.join(wanted.drop("terms").withColumn("phrase", phrase), "phrase")
     agreed = agreed.where(F.bit_count("offsets") == F.least("size", F.lit(RAREST_TERMS)))
     places = agreed.groupBy("row_key").agg(F.collect_list(F.struct("start", "size", "first", "second", "items")).alias("places"))
-    joined = docs.select("doc_id", "text", _ROW).join(places, "row_key", "left")
+    joined = docs.select("doc_id", "text", _row_key()).join(places, "row_key", "left")
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def verify(batches):

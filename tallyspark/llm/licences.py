@@ -54,7 +54,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(plain, _PUNCTUATION, " ")
     for spelling, usual in EQUIVALENTS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def notices(spark: SparkSession) -> DataFrame:
