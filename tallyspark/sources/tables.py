@@ -1,8 +1,8 @@
 """Parquet tables: one ``<name>.parquet`` per table in a tables folder.
 
 Batch reads go through ``spark.read.parquet`` so that Catalyst prunes columns and pushes
-filters into the scan. Stream reads use the file source on the same folder, restricted to the
-table's files by a glob, so new files that land there are picked up as new micro-batches.
+filters into the scan. Stream reads use the file source on the same path, which may be one
+file or a folder of parts; new parts are picked up as new micro-batches.
 """
 
 from __future__ import annotations
@@ -45,17 +45,17 @@ def stream_table(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    glob: str | None = None,
 ) -> DataFrame:
-    """Streaming DataFrame over the table's Parquet files in ``tables_dir``.
+    """Streaming DataFrame over the table, stored as one Parquet file or as a folder of parts.
 
-    The schema is the declared one, or else taken from the table's footer. ``glob``
-    overrides the file filter, for landing folders where a table arrives as many files."""
-    schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{name}.parquet")
+    The schema is the declared one, or else the table's own. A table without any file raises
+    an error instead of giving an empty stream."""
+    found = spark.read.parquet(table_path(tables_dir, name)).schema
+    reader = spark.readStream.schema(TABLE_SCHEMAS.get(name) or found)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    # The file source takes a single file only where a pattern matches it.
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
 
 
 def stream_folder(

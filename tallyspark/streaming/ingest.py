@@ -28,28 +28,29 @@ from tallyspark.streaming.sinks import BATCH_COLUMN, compact, init_table, read_a
 
 def _ingest_paths(output_dir: str) -> dict[str, str]:
     base = output_dir.rstrip("/")
-    return {"records": f"{base}/records", "quarantine": f"{base}/quarantine", "files": f"{base}/files"}
+    return {"records": f"{base}/records", "quarantine": f"{base}/quarantine", "lines": f"{base}/lines"}
 
 
 def ingest_feed_batch(lines: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Parses one micro-batch of feed lines and writes records, quarantine and the list of
-    ingested files under ``output_dir``.
+    """Parses one micro-batch of feed lines and writes records, quarantine and the numbers of
+    the ingested lines under ``output_dir``.
 
-    Feed files already ingested by an earlier batch (by file name) are skipped; the check
-    reads only batches with a smaller id, so replaying this batch gives the same result.
-    Copies of a line within the batch (same file name and line number) are written once.
+    A line is known by its file name and line number: one that an earlier batch has ingested is
+    skipped, and copies within the batch are written once. A feed file may therefore arrive in
+    several batches, or again. The check reads only batches with a smaller id, so replaying
+    this batch gives the same result.
     """
     spark = lines.sparkSession
     paths = _ingest_paths(output_dir)
-    seen = spark.read.parquet(paths["files"]).where(F.col(BATCH_COLUMN) < batch_id)
+    seen = spark.read.parquet(paths["lines"]).where(F.col(BATCH_COLUMN) < batch_id)
     fresh = lines.dropDuplicates(["file_name", "line_no"]).join(
-        seen.select("file_name").distinct(), "file_name", "left_anti"
+        seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"
     )
     parsed = parse_incident_lines(fresh).persist()
     try:
         write_batch(valid_records(parsed, INCIDENT_RECORD_COLUMNS), paths["records"], batch_id)
         write_batch(quarantined(parsed), paths["quarantine"], batch_id)
-        write_batch(parsed.select("file_name").distinct(), paths["files"], batch_id)
+        write_batch(parsed.select("file_name", "line_no"), paths["lines"], batch_id)
     finally:
         parsed.unpersist()
 
@@ -63,7 +64,7 @@ def run_feed_ingest(line_stream: DataFrame, output_dir: str, checkpoint_dir: str
     sample = parse_incident_lines(spark.createDataFrame([], line_stream.schema))
     init_table(spark, paths["records"], valid_records(sample, INCIDENT_RECORD_COLUMNS).schema)
     init_table(spark, paths["quarantine"], quarantined(sample).schema)
-    init_table(spark, paths["files"], sample.select("file_name").schema)
+    init_table(spark, paths["lines"], sample.select("file_name", "line_no").schema)
     writer = (
         line_stream.writeStream.foreachBatch(lambda df, bid: ingest_feed_batch(df, bid, output_dir))
         .option("checkpointLocation", checkpoint_dir)

@@ -204,7 +204,7 @@ def test_replayed_batches_write_each_row_once(spark, sf001, tmp_path):
     empty = parse_incident_lines(spark.createDataFrame([], lines.schema))
     init_table(spark, f"{out}/records", valid_records(empty, INCIDENT_RECORD_COLUMNS).schema)
     init_table(spark, f"{out}/quarantine", quarantined(empty).schema)
-    init_table(spark, f"{out}/files", empty.select("file_name").schema)
+    init_table(spark, f"{out}/lines", empty.select("file_name", "line_no").schema)
     # Batch 0 is applied, then replayed; batch 1 carries the rest plus a re-delivered file.
     ingest.ingest_feed_batch(first, 0, out)
     ingest.ingest_feed_batch(first, 0, out)
