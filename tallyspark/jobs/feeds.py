@@ -8,6 +8,7 @@ path is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.plans import feeds as plan
 from tallyspark.session import new_run_dir
@@ -21,38 +22,39 @@ from tallyspark.sources.feeds import (
 from tallyspark.sources.tables import read_table
 
 
-def _write_parsed(spark, tables_dir, table, parse, columns, name, output):
+def _write_parsed(spark, tables_dir, table, parse, columns, name, output, status):
     output = output or new_run_dir(spark, name)
-    return plan.write_parsed(parse(read_table(spark, tables_dir, table)), columns, output)
+    written = plan.write_parsed(parse(read_table(spark, tables_dir, table)), columns, output)
+    return written.where(F.col(plan.PARSED_STATUS) == status)
 
 
 def parse_incident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Parses incident feed lines, writes the valid records and the quarantined lines as two
     tables under ``output``, and returns the records table."""
-    records, _ = _write_parsed(spark, tables_dir, "incident_lines", parse_incidents,
-                               INCIDENT_RECORD_COLUMNS, "parse_incident_lines", output)
-    return spark.read.parquet(records).select(*INCIDENT_RECORD_COLUMNS)
+    records = _write_parsed(spark, tables_dir, "incident_lines", parse_incidents,
+                               INCIDENT_RECORD_COLUMNS, "parse_incident_lines", output, "records")
+    return records.select(*INCIDENT_RECORD_COLUMNS)
 
 
 def quarantine_incident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """As ``parse_incident_lines``, returning the quarantine table instead."""
-    _, quarantine = _write_parsed(spark, tables_dir, "incident_lines", parse_incidents,
-                                  INCIDENT_RECORD_COLUMNS, "quarantine_incident_lines", output)
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    quarantine = _write_parsed(spark, tables_dir, "incident_lines", parse_incidents,
+                                  INCIDENT_RECORD_COLUMNS, "quarantine_incident_lines", output, "quarantine")
+    return quarantine.select(*QUARANTINE_COLUMNS)
 
 
 def parse_accident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Parses accident feed lines, writes records and quarantine, returns the records."""
-    records, _ = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,
-                               ACCIDENT_RECORD_COLUMNS, "parse_accident_lines", output)
-    return spark.read.parquet(records).select(*ACCIDENT_RECORD_COLUMNS)
+    records = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,
+                               ACCIDENT_RECORD_COLUMNS, "parse_accident_lines", output, "records")
+    return records.select(*ACCIDENT_RECORD_COLUMNS)
 
 
 def quarantine_accident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """As ``parse_accident_lines``, returning the quarantine table instead."""
-    _, quarantine = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,
-                                  ACCIDENT_RECORD_COLUMNS, "quarantine_accident_lines", output)
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    quarantine = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,
+                                  ACCIDENT_RECORD_COLUMNS, "quarantine_accident_lines", output, "quarantine")
+    return quarantine.select(*QUARANTINE_COLUMNS)
 
 
 def _totals_job(by: str, doc: str):

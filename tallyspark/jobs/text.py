@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from tallyspark.jobs._base import table_job
+from tallyspark.jobs._base import table_job, writing_job
 from tallyspark.plans import text as plan
 
-word_count_clean = table_job("text_lines", plan.word_count_clean)
-word_count_clean_upper = table_job("text_lines", plan.word_count_clean_upper)
-word_count_strip_lower = table_job("text_lines", plan.word_count_strip_lower)
-word_count_upper = table_job("text_lines", plan.word_count_upper)
-word_count_lower = table_job("text_lines", plan.word_count_lower)
-word_count_frequent = table_job("text_lines", plan.word_count_frequent, min_count=5)
-char_count = table_job("text_lines", plan.char_count)
+word_count_clean = writing_job("word_count_clean", "text_lines", plan.word_count_job, preset="clean")
+word_count_clean_upper = writing_job("word_count_clean_upper", "text_lines", plan.word_count_job, preset="clean_upper")
+word_count_strip_lower = writing_job("word_count_strip_lower", "text_lines", plan.word_count_job, preset="strip_lower")
+word_count_upper = writing_job("word_count_upper", "text_lines", plan.word_count_job, preset="upper")
+word_count_lower = writing_job("word_count_lower", "text_lines", plan.word_count_job, preset="lower")
+word_count_frequent = writing_job("word_count_frequent", "text_lines", plan.word_count_job, preset="frequent", min_count=5)
+char_count = writing_job("char_count", "text_lines", plan.char_count_job)
 char_count_per_doc = table_job("text_lines", plan.char_count_per_doc)
 word_document_frequency = table_job("text_lines", plan.word_document_frequency)
 word_length_histogram = table_job("text_lines", plan.word_length_histogram)

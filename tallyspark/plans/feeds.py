@@ -72,11 +72,12 @@ def accident_quarantine(lines: DataFrame) -> DataFrame:
 PARSED_STATUS = "status"
 
 
-def write_parsed(parsed: DataFrame, columns: list[str], output: str) -> tuple[str, str]:
+def write_parsed(parsed: DataFrame, columns: list[str], output: str) -> DataFrame:
     """Writes records and quarantine in one pass over the input, as one Parquet dataset
     partitioned by status: ``<output>/status=records`` holds the valid records (``columns``)
     and ``<output>/status=quarantine`` the invalid lines with their reason. Each folder reads
-    as a table of its own. Returns the two folders."""
+    as a table of its own, and is missing where no line belongs in it. Returns the written
+    dataset, which is empty then."""
     valid = F.col("reason").isNull()
 
     def kept(c: str):
@@ -89,7 +90,7 @@ def write_parsed(parsed: DataFrame, columns: list[str], output: str) -> tuple[st
     status = F.when(valid, F.lit("records")).otherwise(F.lit("quarantine")).alias(PARSED_STATUS)
     rows = parsed.select(*[kept(c) for c in dict.fromkeys(columns + QUARANTINE_COLUMNS)], status)
     rows.write.mode("errorifexists").partitionBy(PARSED_STATUS).parquet(output)
-    return f"{output.rstrip('/')}/{PARSED_STATUS}=records", f"{output.rstrip('/')}/{PARSED_STATUS}=quarantine"
+    return parsed.sparkSession.read.schema(rows.schema).parquet(output)
 
 
 # ---------------------------------------------------------------------------------------------
