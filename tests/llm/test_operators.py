@@ -119,7 +119,7 @@ def test_quality_keeps_ordinary_documents(spark, empty):
     junk = [" ".join(f"{w}***" for w in plain[0].split()), "again and again " * 60, "short", "", None]
     docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(plain + junk)], "doc_id long, text string, lang string, source string")
     kept = {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()}
-    assert [i for i, k in kept.items() if k] == list(range(60)) or {i for i, k in kept.items() if k} == set(range(60))
+    assert {i for i, k in kept.items() if k} == set(range(60))
     assert quality.judge_quality(empty).count() == 0
 
 
