@@ -1,7 +1,7 @@
 """Turns a table of raw documents into the rows to train a language model on.
 
-Each stage reads what the one before has written, so a run that breaks off resumes from the
-last written stage.
+Each stage writes its rows to the shared folder and the next one reads them there, so a lost
+executor never makes an earlier stage run again.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ LETTERS = [
     "àáâäãèéêëìíîïòóôöõùúûü", "çñßÿ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
-]
+]
 
 _CLASSES = ["0123456789", *LETTERS, *("".join(c.upper() for c in x if len(c.upper()) == 1 and c.upper() != c) for x in LETTERS)]
 _PLACES = {c: (k, i) for k, letters in enumerate(_CLASSES) for i, c in enumerate(letters)}
@@ -55,7 +55,6 @@ _ENTITIES = re.compile(
 _HINTS = re.compile("[0-9@=]"), re.compile("|".join(["AKIA", *_NAMES, *TITLES.split()]))
 
 
-
 def _stream(key: bytes, *parts: str) -> bytes:
     return hmac.new(key, "\0".join(parts).encode(), hashlib.sha512).digest()
 
@@ -158,7 +157,6 @@ def entities(text: str) -> Iterator[re.Match]:
             tried = hint.end()
 
 
-
 def replaced(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many of each kind it got."""
     parts, at, counts = [], 0, {}
