@@ -34,10 +34,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _escape_for_class(chars: str) -> str:
-    return "".join("\\" + ch if ch in r"\^-[]" else ch for ch in chars)
-
-
 def special_pattern_for(kept_ascii: str) -> str:
     """Regex matching one character outside a kept set made of the Hangul syllables and the
     ASCII characters ``kept_ascii``: a non-ASCII character other than a Hangul syllable, or
@@ -72,21 +68,6 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(_col(text), WORD_SEPARATORS, -1), "")
 
 
-def tokens(text: Column | str) -> Column:
-    """One row per word when used in a select: ``explode(words(text))``."""
-    return F.explode(words(text))
-
-
-def has_word(text: Column | str, keep: str = KEEP_UNDERSCORE) -> Column:
-    """True when the cleaned text (specials blanked or deleted) holds at least one word: a
-    kept character that is not a separator (Hangul syllable, ASCII letter or digit, VT, or a
-    ``keep`` character). A regex search, far cheaper than cleaning and splitting."""
-    word_ascii = "".join(
-        f"\\x{c:02X}" for c in range(128) if chr(c) in KEPT_ASCII_CORE + keep and chr(c) not in " \t\n\r\f"
-    )
-    return _col(text).rlike(f"[{HANGUL_SYLLABLES}]|[{word_ascii}]")
-
-
 def char_count_kept(text: Column | str) -> Column:
     """The text with every character outside the character count's kept set deleted."""
     return F.regexp_replace(_col(text), special_pattern_for(CHAR_COUNT_KEPT_ASCII), "")

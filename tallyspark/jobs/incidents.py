@@ -37,9 +37,15 @@ characteristic_tag_counts = table_job("incidents", plan.characteristic_tag_count
 mass_incidents_by_year = table_job("incidents", plan.mass_incidents_by_year, threshold=4)
 incident_revisions = table_job("incidents", plan.incident_revisions)
 incident_report_corrections_by_state = table_job("incidents", plan.incident_report_corrections_by_state)
+monthly_casualties_as_known = table_job("incidents", plan.monthly_casualties_as_known)
 dedupe_incident_reports = table_job("incidents", plan.dedupe_incident_reports)
 
 
+def feed_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that never reached the incident table, and reports without a feed line."""
+    return plan.feed_line_reconciliation(read_table(spark, tables_dir, "feed_receipts"), read_table(spark, tables_dir, "incidents"))
+
+
 def quarantine_incident_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Writes the reports that fail validation, with their reason, to a quarantine table
     (by default a fresh folder under the shared folder) and returns that table."""

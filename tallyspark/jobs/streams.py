@@ -70,9 +70,11 @@ def streaming_daily_casualties_watermark(spark: SparkSession, tables_dir: str, w
 
 def upsert_incident_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                             files_per_batch: int = 1) -> DataFrame:
-    """Streams incident reports into the table keyed by incident_id; returns the table."""
+    """Streams incident reports into the table keyed by incident_id; returns the table. Each run
+    ends with a snapshot of one row per incident, on which the next run builds."""
     out, ck = _dirs(spark, "upsert_incident_reports", work_dir)
     ingest.run_report_upsert(stream_table(spark, tables_dir, "incidents", files_per_batch), out, ck)
+    ingest.compact_report_table(spark, out)
     return ingest.read_report_table(spark, out)
 
 

@@ -1,4 +1,4 @@
-"""Row filters and orderings shared by the jobs."""
+"""Row filters shared by the jobs."""
 
 from __future__ import annotations
 
@@ -23,8 +23,3 @@ def drop_total_row(df: DataFrame, label: str, total_label: str = TOTAL_LABEL) ->
 def at_least(df: DataFrame, measure: str, n: int) -> DataFrame:
     """Keeps aggregated groups whose ``measure`` is at least ``n`` (a HAVING clause)."""
     return df.where(F.col(measure) >= int(n))
-
-
-def order_by_label(df: DataFrame, label: str) -> DataFrame:
-    """Sorts by the label in ascending byte order, as key-ordered result files are written."""
-    return df.orderBy(F.col(label).asc())

@@ -1,8 +1,8 @@
 """Report versioning: repeats, corrections and the latest report of each key.
 
 Feeds deliver some reports twice (byte-for-byte copies) and send corrections later under the
-same id. Both operators are hash aggregates keyed by the id, with a partial aggregate before
-the shuffle, so copies are collapsed where they are read.
+same id. Both operators aggregate by the id where the rows are read and again after the one
+shuffle, so an id with very many reports never travels whole to one task.
 """
 
 from __future__ import annotations

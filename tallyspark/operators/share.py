@@ -3,8 +3,7 @@
 Shares are taken over aggregated rows - one per color, state or label - so the total is a
 window sum over those rows: no second scan of the input and no driver round trip. With no
 grouping the window holds every aggregated row in one task, which is meant for key domains
-of bounded size (colors, states, months). For a total over large inputs, compute it as a
-one-row DataFrame and use ``share_of``, which inlines it as a scalar subquery.
+of bounded size (colors, states, months).
 """
 
 from __future__ import annotations
@@ -33,12 +32,3 @@ def share_within(
 def share_of_total(df: DataFrame, n: str = "n", name: str = "pct") -> DataFrame:
     """Adds ``name`` = percent(n, sum of n over all rows). A zero total gives no rows."""
     return share_within(df, n, (), name)
-
-
-def share_of(df: DataFrame, n: str, total: DataFrame, name: str = "pct") -> DataFrame:
-    """Adds ``name`` = percent(n, the single value of the one-row, one-column ``total``),
-    evaluated once as a scalar subquery. Rows are dropped when the total is NULL or zero."""
-    t = total.scalar()
-    return df.withColumn("__total", t).where(F.col("__total") != 0).withColumn(
-        name, percent(F.col(n), F.col("__total"))
-    ).drop("__total")

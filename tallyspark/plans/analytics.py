@@ -42,31 +42,36 @@ def incident_hotspot_clusters(incidents: DataFrame, k: int = 8, seed: int = 42,
     of incident locations (latest report of each incident with both coordinates), with each
     cluster's size and casualties (a NULL count adds 0).
 
-    The coordinates are cached for the iterations of k-means and released after fitting.
+    Locations are clustered as points on the unit sphere, where distances are true at every
+    latitude and across the 180th meridian; a center is the mean direction of its incidents.
+    The points are computed once, when the function is called, and kept in the checkpoint
+    folder for the iterations of k-means and for the result.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     latest = latest_reports(incidents, ["latitude", "longitude", "n_killed", "n_injured"])
+    lat, lon = F.radians("latitude"), F.radians("longitude")
     points = latest.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "latitude",
-        "longitude",
+        (F.cos(lat) * F.cos(lon)).alias("x"),
+        (F.cos(lat) * F.sin(lon)).alias("y"),
+        F.sin(lat).alias("z"),
         (F.coalesce(F.col("n_killed").cast("long"), F.lit(0)) + F.coalesce(F.col("n_injured").cast("long"), F.lit(0))).alias("c"),
     )
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
-    cached = features.persist()
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(cached)
-    finally:
-        cached.unpersist()
-    # The fitted model is fixed, so assigning the (re-read) points to clusters is deterministic.
-    assigned = model.transform(features)
-    return assigned.groupBy("cluster").agg(
-        F.avg("latitude").alias("center_latitude"),
-        F.avg("longitude").alias("center_longitude"),
+    features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points.checkpoint())
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    means = model.transform(features).groupBy("cluster").agg(
+        *(F.avg(axis).alias(axis) for axis in "xyz"),
         F.count(F.lit(1)).alias("incidents"),
         F.sum("c").alias("casualties"),
     )
+    return means.select(
+        "cluster",
+        F.degrees(F.atan2("z", F.hypot("x", "y"))).alias("center_latitude"),
+        F.degrees(F.atan2("y", "x")).alias("center_longitude"),
+        "incidents",
+        "casualties",
+    )
 
 
 def state_casualty_forecast(incidents: DataFrame, horizon: int = 3) -> DataFrame:

@@ -102,19 +102,6 @@ def casualties_by_state_year(incidents: DataFrame) -> DataFrame:
 KEY_COLUMNS = ("year", "month", "state")
 
 
-def group_key(by: str) -> Column:
-    """The grouping key column for 'year', 'month' or 'state' (a leading '-' is accepted);
-    any other key is refused before anything is read."""
-    key = by[1:] if by.startswith("-") else by
-    if key == "year":
-        return year_piece("incident_date").alias("year")
-    if key == "month":
-        return month_piece("incident_date").alias("month")
-    if key == "state":
-        return F.col("state").alias("state")
-    raise ValueError(f"key must be one of {KEY_COLUMNS}, not {by!r}")
-
-
 def casualties_by(incidents: DataFrame, by: str) -> DataFrame:
     """(key, casualties) for ``by`` in 'year', 'month' or 'state' (a leading '-' is
     accepted, as on the command line); any other key is refused."""
@@ -439,6 +426,49 @@ def incident_report_corrections_by_state(incidents: DataFrame) -> DataFrame:
     )
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _month_text(number: Column) -> Column:
+    return F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, F.lit(12)) + 1)
+
+
+def monthly_casualties_as_known(incidents: DataFrame) -> DataFrame:
+    """(incident_month, known_at, incidents, casualties): what was known of each incident month
+    at the end of each later calendar month (UTC), to judge how far recent months will still
+    change.
+
+    An incident stands as in its latest report so far; it counts nowhere while that report has
+    no real date or lacks a count. A month's rows begin when an incident first counts in it and
+    run to the month of the last report. Each incident is first reduced to one report a
+    month, so what follows stays small even for an incident with very many reports.
+    """
+    arrived = _month_number(F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / 86400).cast("int")))
+    report = F.struct(_month_number(strict_date("incident_date")).alias("month"), _casualties().alias("c"))
+    standing = incidents.groupBy("incident_id", arrived.alias("known")).agg(F.max_by(report, "reported_at").alias("r"))
+    until = F.lead("known").over(Window.partitionBy("incident_id").orderBy("known"))
+    standing = standing.select("known", until.alias("until"), "r.month", "r.c").where("month is not null and c is not null")
+    # An incident enters its month with one report and leaves it with the next.
+    steps = F.array(
+        F.struct("known", F.lit(1).alias("n"), F.col("c")),
+        F.struct(F.col("until").alias("known"), F.lit(-1).alias("n"), (-F.col("c")).alias("c")),
+    )
+    changes = standing.select("month", F.inline(steps)).where("known is not null")
+    changes = changes.groupBy("month", "known").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+    so_far = Window.partitionBy("month").orderBy("known")
+    end = incidents.select(F.max(arrived)).scalar() + 1
+    totals = changes.select(
+        "month",
+        F.sequence("known", F.coalesce(F.lead("known").over(so_far), end) - 1).alias("known"),
+        F.sum("n").over(so_far).alias("incidents"),
+        F.sum("c").over(so_far).alias("casualties"),
+    )
+    return totals.withColumn("known", F.explode("known")).select(
+        _month_text(F.col("month")).alias("incident_month"), _month_text(F.col("known")).alias("known_at"), "incidents", "casualties"
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Data quality and table maintenance
 # ---------------------------------------------------------------------------------------------
@@ -480,6 +510,26 @@ def clean_incidents_table(incidents: DataFrame) -> DataFrame:
     )
 
 
+def feed_line_reconciliation(receipts: DataFrame, incidents: DataFrame) -> DataFrame:
+    """(missing_in, file_name, line_no, incident_id, incident_date, reported_at): feed lines
+    received without a report in the incident table (missing_in 'incidents'), and reports
+    without a feed line ('feed', once however often loaded), to audit the loading path.
+
+    A line and a report match when id, date text and arrival time are equal; a line whose id was
+    unreadable matches nothing.
+    """
+    keys = ["incident_id", "incident_date", "reported_at"]
+    line, report = receipts.alias("line"), incidents.select(*keys).alias("report")
+    same = (
+        (F.col("line.incident_id") == F.col("report.incident_id"))
+        & F.col("line.incident_date").eqNullSafe(F.col("report.incident_date"))
+        & (F.col("line.reported_at") == F.col("report.reported_at"))
+    )
+    unloaded = line.join(report, same, "left_anti").select(F.lit("incidents").alias("missing_in"), "file_name", "line_no", *keys)
+    unfed = report.join(line, same, "left_anti").groupBy("incident_id", "reported_at").agg(F.min("incident_date").alias("incident_date"))
+    return unloaded.unionByName(unfed.withColumn("missing_in", F.lit("feed")), allowMissingColumns=True)
+
+
 INCIDENT_COLUMNS = [
     "incident_id", "incident_date", "state", "city_or_county", "address", "n_killed",
     "n_injured", "latitude", "longitude", "characteristics", "notes", "reported_at",

@@ -17,7 +17,6 @@ from tallyspark.functions.text import (
     blank_special,
     char_count_kept,
     code_points,
-    has_word,
     strip_special,
     words,
 )
@@ -212,17 +211,16 @@ def tfidf_top_terms(lines: DataFrame, k: int = 3) -> DataFrame:
     """(doc_id, word, score, rank): the k words of each document with the highest
     tf * idf, where tf = n / words in the document and idf = ln(D / df).
 
-    The (doc, word) counts feed three branches (document lengths, document frequencies and
-    the scored rows); they are written identically so that Spark reuses one exchange and the
-    text is tokenized once. The document-frequency join is left to the planner: adaptive
-    execution broadcasts a small vocabulary and splits a skewed word otherwise.
+    The (doc, word) counts and the document frequencies are computed when the function is
+    called and kept in the checkpoint folder, so the text is read and tokenized once. With
+    both sides of the frequency join stored, adaptive execution can split a word that occurs in
+    every document over several tasks, or broadcast a small vocabulary.
     """
-    per_doc = doc_word_counts(lines)
+    per_doc = doc_word_counts(lines).checkpoint()
     doc_len = per_doc.groupBy("doc_id").agg(F.sum("n").alias("doc_words"))
-    df_counts = per_doc.groupBy("word").agg(F.count(F.when(F.col("n") > 0, 1)).alias("df"))
-    with_words = lines.where(F.col("doc_id").isNotNull() & has_word(F.col("text")))
-    docs = with_words.select(F.count_distinct("doc_id")).scalar()
-    scored = per_doc.join(doc_len, "doc_id").join(df_counts, "word")
+    frequencies = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint()
+    docs = doc_len.select(F.count(F.lit(1))).scalar()
+    scored = per_doc.join(doc_len, "doc_id").join(frequencies, "word")
     score = (F.col("n") / F.col("doc_words")) * F.log(docs.cast("double") / F.col("df"))
     scored = scored.select("doc_id", "word", score.alias("score"))
     return top_k_with_ties(scored, k, "score", by=["doc_id"])

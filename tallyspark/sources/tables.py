@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
         "address STRING, n_killed INT, n_injured INT, latitude DOUBLE, longitude DOUBLE, "
         "characteristics ARRAY<STRING>, notes STRING, reported_at TIMESTAMP"
     ),
+    "feed_receipts": "file_name STRING, line_no BIGINT, incident_id BIGINT, incident_date STRING, reported_at TIMESTAMP",
     "incident_lines": "value STRING, file_name STRING, line_no BIGINT",
     "accidents": (
         "accident_id BIGINT, acc_time STRING, acc_date STRING, district STRING, road_type STRING, "

@@ -119,14 +119,3 @@ def test_percent_matches_double_arithmetic(spark):
     df = spark.createDataFrame(pairs, "n bigint, total bigint").select("n", "total", percent("n", "total").alias("p"))
     for r in df.collect():
         assert r.p == math.floor(r.n / r.total * 100 * 100 + 0.5) / 100
-
-
-def test_has_word_matches_cleaned_words(spark):
-    from tallyspark.functions.text import has_word
-
-    values = [rand_text(ALPHABET, 6) for _ in range(3000)] + ["", " \t", "\x0b", "_", "é!", "한"]
-    df = one_column(spark, values).select("v", has_word("v").alias("w"), has_word("v", keep="").alias("w0"))
-    for r in df.collect():
-        assert r.w == bool([w for w in re.split(r"[ \t\n\r\f]+", KEEP.sub("", r.v)) if w]), repr(r.v)
-        no_underscore = re.compile(r"[^가-힣0-9a-zA-Z \t\n\x0b\f\r]")
-        assert r.w0 == bool([w for w in re.split(r"[ \t\n\r\f]+", no_underscore.sub("", r.v)) if w]), repr(r.v)

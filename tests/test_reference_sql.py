@@ -13,7 +13,7 @@ from tallyspark.oracles import reference_sql
 from tests.rows import assert_same_rows
 
 JOB_MODULES = [incidents, accidents, feeds, saved, text, analytics]
-TABLES = ["incidents", "incident_lines", "accidents", "accident_lines", "text_lines", "total_lines"]
+TABLES = ["incidents", "incident_lines", "accidents", "accident_lines", "text_lines", "total_lines", "feed_receipts"]
 
 
 def job_for(name):
