@@ -11,17 +11,18 @@ partition discovery) and reduce it:
   greatest batch id, which holds the latest total.
 
 Update-mode tables grow by one folder per micro-batch. ``compact_latest`` writes the latest
-row of every key as a snapshot under ``<table>/_snapshots/upto=<id>`` (folders starting with
+row of every key as a snapshot in a new folder under ``<table>/_snapshots`` (folders starting with
 '_' are invisible to the batch reader) and records it in an append-only log; ``read_latest``
 then reads the newest snapshot plus only the batches after it. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,13 +64,14 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read_batches(spark, table_dir).drop(BATCH_COLUMN)
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
-    """Batch id covered by the newest snapshot, or None when the table has none."""
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> Row | None:
+    """The newest snapshot: the batch id that it covers (upto) and its folder, or None when the
+    table has none."""
     try:
-        log = spark.read.schema("upto long").json(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/_log")
+        log = spark.read.schema("upto long, folder string").json(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/_log")
     except AnalysisException:
         return None
-    return log.agg(F.max("upto")).first()[0]
+    return log.orderBy(F.desc("upto")).first()
 
 
 def _reduce_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,10 +83,10 @@ def _reduce_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_snapshot(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataFrame:
     """``rows`` (batch rows, with ``batch_id``) on top of the newest snapshot: the snapshot's
     rows count as written by the batch it covers, and only later batches are added."""
-    upto = _latest_snapshot(spark, table_dir)
-    if upto is None:
+    newest = _latest_snapshot(spark, table_dir)
+    if newest is None:
         return rows
-    snapshot = spark.read.parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+    upto, snapshot = newest["upto"], spark.read.parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/{newest['folder']}")
     snapshot = snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast(rows.schema[BATCH_COLUMN].dataType))
     return snapshot.unionByName(rows.where(F.col(BATCH_COLUMN) > upto))
 
@@ -103,12 +105,14 @@ def compact(spark: SparkSession, table_dir: str, reduce) -> int | None:
     of the snapshot."""
     rows = _read_batches(spark, table_dir)
     upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-    if upto is None or upto < 0 or upto == _latest_snapshot(spark, table_dir):
+    newest = _latest_snapshot(spark, table_dir)
+    if upto is None or upto < 0 or newest and upto == newest["upto"]:
         return upto
     covered = with_snapshot(spark, table_dir, rows.where(F.col(BATCH_COLUMN) <= upto))
     base = f"{table_dir.rstrip('/')}/{SNAPSHOTS}"
-    reduce(covered).drop(BATCH_COLUMN).write.mode("errorifexists").parquet(f"{base}/upto={upto}")
-    spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").json(f"{base}/_log")
+    folder = f"{upto}-{uuid.uuid4().hex}"  # what an interrupted attempt has left is never read
+    reduce(covered).drop(BATCH_COLUMN).write.parquet(f"{base}/{folder}")
+    spark.createDataFrame([(int(upto), folder)], "upto long, folder string").write.mode("append").json(f"{base}/_log")
     return upto
 
 
