@@ -27,8 +27,8 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each known licence that a document consists of or carries as a line of its own."""
-    return licences.find_licences(table(spark, tables_dir, "documents"), licences.notices(spark))
+    """Each known licence that a document consists of or carries, as a notice or in full."""
+    return licences.find_licences(table(spark, tables_dir, "documents"), licences.known_texts(spark))
 
 
 def surrogates_for_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

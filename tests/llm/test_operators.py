@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -164,10 +165,29 @@ def test_surrogates(spark, empty):
 
 def test_licences(spark, docs):
     texts = ["RELEASED under the MIT Licence", "text\nCopyright 2020 X\n licensed under the Apache License, version 2.0 \nmore", "MIT", None, ""]
-    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.notices(spark))
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.known_texts(spark))
     assert sorted(map(tuple, found.collect())) == [(0, "MIT", True), (1, "Apache-2.0", False)]
 
 
+def test_full_licences_in_any_wrapping(spark):
+    def wrap(text, width):  # copyright statements stay on lines of their own
+        return "\n\n".join(p if re.search(r"(?i)copyright [(\[]", p) else textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False) for p in text.split("\n\n"))
+
+    wrapped = [(name, wrap(text, width)) for name, text in licences.full_texts() for width in (44, 71, 10**6)]
+    rows = [(i, text) for i, (_, text) in enumerate(wrapped)] + [(-1 - i, f"Before it.\n{text}\nBehind it.") for i, (_, text) in enumerate(wrapped)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_texts(spark)).collect()
+    expected = {(i, name, True) for i, (name, _) in enumerate(wrapped)} | {(-1 - i, name, False) for i, (name, _) in enumerate(wrapped)}
+    missing = expected - set(map(tuple, found))
+    assert not missing, [(r, wrapped[r[0] if r[0] >= 0 else -1 - r[0]][1][:80]) for r in missing]
+    assert len({(r.doc_id, r.licence) for r in found}) == len(found)
+
+
+def test_notices_over_several_lines(spark):
+    texts = ["Some text.\nLicensed under the\nMIT License.\nMore.", "Text.\nAll rights reserved.\nText.", "All rights\nreserved for guests."]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.known_texts(spark))
+    assert sorted(map(tuple, found.collect())) == [(0, "MIT", False), (1, "All-Rights-Reserved", False)]
+
+
 def test_mixing_keeps_its_limits(docs, empty):
     drawn = mixing.mix_sources(docs, max_repeats=2.0)
     assert drawn.agg(F.max("epoch")).first()[0] <= 1
