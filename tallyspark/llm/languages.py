@@ -13,7 +13,8 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm import arrays
 
-#: Labelled documents that the model is learnt from, at most (a random sample of whole texts).
+#: Labelled documents of each language that the model is learnt from, about (a random sample of
+#: whole texts); a language with fewer keeps them all.
 SAMPLE_DOCUMENTS = 20_000
 #: Words and pieces that the model keeps for each language, most frequent first.
 KEPT_WORDS = 20_000
@@ -35,9 +36,9 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
     """Learns word and piece frequencies from documents with a language. What reaches the
     driver is bounded by the numbers of languages and of words and pieces kept for each."""
     known = docs.where("lang is not null and text is not null").select("lang", F.lower("text").alias("text"))
-    count = known.count()
-    if count > sample:
-        known = known.sample(sample / count, seed=1)
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if any(n > sample for n in sizes.values()):
+        known = known.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in sizes.items()}, seed=1)
 
     def count_words(batches):
         for batch in arrays.small(batches):

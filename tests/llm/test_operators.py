@@ -135,6 +135,12 @@ def test_languages(spark, docs, empty):
     assert languages.identify_languages(docs, unlearnt).where("lang_pred = 'und'").count() == docs.count()
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(2000)] + [(-1, "der Hund und die Katze", "de")]
+    model = languages.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    assert model.languages == ["de", "en"]
+
+
 def test_toxicity_of_unseen_misspellings(spark, empty):
     pick = random.Random(2)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
