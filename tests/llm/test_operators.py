@@ -141,6 +141,21 @@ def test_rare_languages_are_learnt(spark):
     assert model.languages == ["de", "en"]
 
 
+def test_unclear_languages_are_dropped(spark):
+    pick = random.Random(3)
+    # Made-up languages: words of different syllables, and letters at random.
+    syllables = {"a": ["ba", "lo", "mi", "ne"], "b": ["sch", "urk", "ont", "eff"], "c": ["yx", "wq", "jî", "vaz"]}
+
+    def text(lang, n):
+        return " ".join("".join(pick.choices(syllables[lang], k=pick.randint(1, 4))) for _ in range(n))
+
+    model = languages.learn(spark.createDataFrame([(i, text(lang, 80), lang) for i in range(40) for lang in "ab"], "doc_id long, text string, lang string"))
+    clear = [text("a", 5), text("b", 12), text("a", 900)]
+    unclear = [text("a", 300) + " " + text("b", 300), text("c", 300), " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(clear + unclear)), "doc_id long, text string")
+    assert {r.doc_id for r in languages.keep_identified(docs, model).collect()} == {0, 1, 2}
+
+
 def test_toxicity_of_unseen_misspellings(spark, empty):
     pick = random.Random(2)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
