@@ -70,15 +70,19 @@ FEATURES = [
     ("repeated lines", lambda c: F.log1p(c["n_dup_lines"]), 0.5),
     ("repeated words", lambda c: F.sqrt(c["n_repeat_words"] / c["n_words"]), 0.25),
 ]
-#: Share of a group's documents that the estimates rest on.
-CORE = 0.75
+#: Share of a group's documents that the estimates rest on; up to as many others may be junk.
+CORE = 0.5
 #: Factor from the covariance of the core to that of all, for a normal distribution of five
-#: parts: 0.75 / P(chi-square with 7 degrees of freedom < 6.63).
-CORE_FACTOR = 1.41
+#: parts: 0.5 / P(chi-square with 7 degrees of freedom < 4.35).
+CORE_FACTOR = 1.91
+#: Documents that a group needs for estimates of its own, five for each part.
+LEAST_DOCUMENTS = 25
 #: Squared distance that one clean document in a million exceeds (chi-square, 5 degrees).
 LIMIT = 35.9
 
 _STEPS = 8
+#: A group: level 0 is a language and source, 1 a language, 2 all documents.
+_GROUP = ["g_level", "g_lang", "g_source"]
 
 
 def _distance(x: list[Column]) -> Column:
@@ -103,9 +107,9 @@ def _estimates(sums: DataFrame) -> DataFrame:
                 spread = CORE_FACTOR * spread + floors
                 rows.append((center.tolist(), np.linalg.inv(spread).ravel().tolist(), float(np.linalg.slogdet(spread)[1])))
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.list_(pa.float64()), pa.list_(pa.float64()), pa.float64()])]
-            yield pa.record_batch([batch["g_lang"], batch["g_source"], *columns], names=["g_lang", "g_source", "center", "inverse", "volume"])
+            yield pa.record_batch([*(batch[c] for c in _GROUP), *columns], names=[*_GROUP, "center", "inverse", "volume"])
 
-    return sums.mapInArrow(invert, "g_lang string, g_source string, center array<double>, inverse array<double>, volume double")
+    return sums.mapInArrow(invert, "g_level int, g_lang string, g_source string, center array<double>, inverse array<double>, volume double")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -115,9 +119,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Fixed limits: fewer than 50 words, or over half of the words in 3-word sequences that the
     text repeats. For the rest, each language and source gets robust estimates of the center
     and covariance of its transformed statistics, by minimum covariance determinant: starting
-    from medians and quartiles, it is estimated anew from the three quarters of the documents
-    nearest to the last estimate, until the determinant stops falling. Documents too far off,
-    by Mahalanobis distance, are rejected. Every step aggregates over all documents, so a
+    from medians and quartiles, it is estimated anew from the half of the documents nearest to
+    the last estimate, until the determinant stops falling. Documents too far off, by Mahalanobis
+    distance, are rejected. Sources too small for an estimate are judged by all documents of their
+    language, and those of a language too small by all documents. Every step aggregates over all documents, so a
     source with a third of them is no burden to one task.
 
     Returns doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -138,24 +143,29 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     x = [transform(counted) for _, transform, _ in FEATURES]
-    judged = counted.where("not base_failed").select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), *(v.alias(f"x{i}") for i, v in enumerate(x)))
+    judged = counted.where("not base_failed").select("lang", "source", *(v.alias(f"x{i}") for i, v in enumerate(x)))
     x = [F.col(f"x{i}") for i in range(len(x))]
+    none = F.lit(None).cast("string")
+    levels = [(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)]
+    levels = [F.struct(F.lit(i).alias("g_level"), lang.alias("g_lang"), source.alias("g_source")) for i, (lang, source) in enumerate(levels)]
+    judged = judged.select(F.inline(F.array(*levels)), *x)
 
-    def joined(rows: DataFrame, groups: DataFrame, lang: str = "g_lang", source: str = "g_source") -> DataFrame:
-        groups = groups.withColumnsRenamed({"g_lang": "of_lang", "g_source": "of_source"})
-        same = F.col(lang).eqNullSafe(F.col("of_lang")) & F.col(source).eqNullSafe(F.col("of_source"))
-        return rows.join(groups, same, "left").drop("of_lang", "of_source")
+    def joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        groups = groups.withColumnsRenamed({c: f"of_{c}" for c in _GROUP})
+        same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in _GROUP]
+        return rows.join(groups, same, "left").drop(*(f"of_{c}" for c in _GROUP))
 
-    quartiles = judged.groupBy("g_lang", "g_source").agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, v in enumerate(x)))
+    quartiles = judged.groupBy(*_GROUP).agg(F.count("*").alias("size"), *(F.percentile_approx(v, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, v in enumerate(x)))
     weights = [1 / ((F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) ** 2 / 1.82 + floor**2) for i, (_, _, floor) in enumerate(FEATURES)]
     diagonal = [weights[i] if i == j else F.lit(0.0) for i in range(len(x)) for j in range(len(x))]
-    groups = quartiles.select("g_lang", "g_source", F.array(*(F.get(f"q{i}", F.lit(1)) for i in range(len(x)))).alias("center"), F.array(*diagonal).alias("inverse"))
+    quartiles = quartiles.checkpoint()
+    groups = quartiles.select(*_GROUP, F.array(*(F.get(f"q{i}", F.lit(1)) for i in range(len(x)))).alias("center"), F.array(*diagonal).alias("inverse"))
     groups, last = groups.checkpoint(), None
     for _ in range(_STEPS):
         near = joined(judged, groups).withColumn("distance", _distance(x)).drop("center", "inverse")
-        core = near.groupBy("g_lang", "g_source").agg(F.percentile_approx("distance", CORE).alias("edge"))
+        core = near.groupBy(*_GROUP).agg(F.percentile_approx("distance", CORE).alias("edge"))
         inner = joined(near, core).where("distance <= edge")
-        sums = inner.groupBy("g_lang", "g_source").agg(
+        sums = inner.groupBy(*_GROUP).agg(
             F.count("*").alias("total"),
             F.array(*(F.sum(v) for v in x)).alias("first"),
             F.array(*(F.sum(v * w) for v in x for w in x)).alias("second"),
@@ -166,7 +176,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         if volume is None or last is not None and volume > last - 0.01:
             break
         last = volume
-    far = joined(counted, groups, "lang", "source")
+    # Each document goes to the smallest of its groups that has enough documents.
+    sizes = quartiles.select(*_GROUP, "size")
+    of_lang = sizes.where("g_level = 1").select(F.col("g_lang").alias("of_lang"), F.col("size").alias("lang_size"))
+    level = F.when(F.col("size") >= LEAST_DOCUMENTS, 0).when(F.col("lang_size") >= LEAST_DOCUMENTS, 1).otherwise(2)
+    small = sizes.where("g_level = 0").join(of_lang, F.col("g_lang").eqNullSafe(F.col("of_lang"))).withColumn("level", level)
+    small = small.where("level > 0").select(F.col("g_lang").alias("of_lang"), F.col("g_source").alias("of_source"), "level")
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
+    far = counted.join(small, same, "left").drop("of_lang", "of_source").withColumn("g_level", F.coalesce("level", F.lit(0)))
+    far = far.withColumns({"g_lang": F.when(F.col("g_level") < 2, F.col("lang")), "g_source": F.when(F.col("g_level") < 1, F.col("source"))})
+    far = joined(far, groups).drop("level", *_GROUP)
     of = [F.when(~F.col("base_failed"), transform(far)) for _, transform, _ in FEATURES]
     far = far.withColumn("distance", _distance(of)).drop("center", "inverse")
     return far.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True)))

@@ -124,6 +124,18 @@ def test_quality_keeps_ordinary_documents(spark, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_quality_rejects_much_junk_and_junk_of_small_sources(spark):
+    pick = random.Random(4)
+
+    def text(mark=""):  # junk is made up for the test: symbols behind every word
+        return " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 8))) + mark for _ in range(pick.randint(100, 300)))
+
+    rows = [(i, text(), "en", "large") for i in range(120)] + [(1000 + i, text("#*"), "en", "large") for i in range(60)]
+    rows += [(200, text(), "en", "small"), (1200, text("#*"), "en", "tiny")]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if r.kept} == {i for i, *_ in rows if i < 1000}
+
+
 def test_languages(spark, docs, empty):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5)]
     model = languages.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
