@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import benchmarks, languages, licences, mixing, personal_data, quality, similarity_join, suffix_dedup, toxicity, window_dedup
+from tallyspark.llm import benchmarks, centroids, languages, licences, mixing, packing, personal_data, quality, similarity_join, suffix_dedup, toxicity, whitening, window_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +88,35 @@ def benchmark_text_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of near copies: doc_id, n_shingles and component_id."""
     return similarity_join.link_similar(table(spark, tables_dir, "documents"))
+
+
+def vectors_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster of sixteen and its distance to the centroid: vec_id, cluster,
+    distance, cluster_inertia, inertia and the SHA-256 of the centroid."""
+    found = centroids.cluster(table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid", digest).withColumnRenamed("centroid", "centroid_sha256")
+
+
+def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1024 tokens, with a
+    checksum of its tokens. The tokenizer's file lies in the folder that TOKENIZER_DIR names."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    pieces = packing.pack(table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vectors_whitened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading principal components, one row for each: vec_id,
+    component, n, deviation (null where it exceeds 64 bits), whitened, explained, identity_error."""
+    found = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    one = found.select("*", F.posexplode("whitened").alias("place", "value"))
+    return one.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
