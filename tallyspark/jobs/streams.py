@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import new_run_dir
-from tallyspark.sources.tables import read_table, stream_table
+from tallyspark.sources.tables import stream_table
 from tallyspark.streaming import ingest, totals, windows
 
 
@@ -49,23 +49,21 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def streaming_hourly_report_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                    files_per_batch: int = 1) -> DataFrame:
-    """Reports and casualties per hour of arrival: closed windows as appended by the stream,
-    plus the windows still open at the end of the available data."""
+    """Reports and casualties per hour of arrival. An hour closes, and is appended to the table
+    ``<work_dir>/output/closed``, once a report has arrived an hour after its end; the result
+    also holds the hours still open. No report is dropped, however the table is cut into files."""
     out, ck = _dirs(spark, "streaming_hourly_report_counts", work_dir)
-    source = stream_table(spark, tables_dir, "incidents", files_per_batch)
-    windows.run_append_query(windows.hourly_report_windows(source), out, ck)
-    return windows.current_hourly_counts(spark, out, read_table(spark, tables_dir, "incidents"))
+    windows.run_window_query(windows.hourly_reports(stream_table(spark, tables_dir, "incidents", files_per_batch)), out, ck)
+    return windows.current_windows(spark, out, "window_start").drop("closed")
 
 
 def streaming_daily_casualties_watermark(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                          lateness: str = "30 days", files_per_batch: int = 1) -> DataFrame:
-    """(day, reports, casualties, closed): casualties per incident day from the report stream.
-    A day closes once the watermark passes it; reports for closed days are dropped as late."""
+    """(day, reports, casualties, late_reports, closed): casualties per incident day. A day closes
+    ``lateness`` after its end; reports that arrive later are only counted as late."""
     out, ck = _dirs(spark, "streaming_daily_casualties_watermark", work_dir)
-    source = stream_table(spark, tables_dir, "incidents", files_per_batch)
-    query = windows.run_append_query(windows.daily_casualty_windows(source, lateness), out, ck)
-    rows = read_table(spark, tables_dir, "incidents")
-    return windows.current_daily_casualties(spark, out, rows, windows.last_watermark(query))
+    windows.run_window_query(windows.daily_casualties(stream_table(spark, tables_dir, "incidents", files_per_batch), lateness), out, ck)
+    return windows.current_windows(spark, out, "day")
 
 
 def upsert_incident_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

@@ -91,10 +91,13 @@ def with_snapshot(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataF
     return snapshot.unionByName(rows.where(F.col(BATCH_COLUMN) > upto))
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
     """For each key, the row written by the greatest batch id (starting from the newest
-    snapshot, when the table has been compacted)."""
-    return _reduce_latest(with_snapshot(spark, table_dir, _read_batches(spark, table_dir)), keys)
+    snapshot, when the table has been compacted). ``before`` leaves out that batch and later ones."""
+    rows = _read_batches(spark, table_dir)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) < before)
+    return _reduce_latest(with_snapshot(spark, table_dir, rows), keys)
 
 
 def compact(spark: SparkSession, table_dir: str, reduce) -> int | None:

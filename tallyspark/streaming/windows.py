@@ -1,13 +1,14 @@
-"""Event-time windows with watermarks.
+"""Event-time windows that close, and are right however the reports are cut into files.
 
-Windowed counts are emitted in output mode 'append': a window is written once, when the
-watermark (the greatest event time seen, minus the lateness allowance) passes its end, and
-its state is then dropped. Reports arriving for a window that is already closed are dropped
-by Spark as late. Each closed window is appended exactly once to a batch-keyed table.
+Spark's own watermark drops every row behind the greatest time seen so far. Files of one table
+rarely arrive in time order, so it would drop reports that were never late. These jobs keep one
+running total per window instead, hours or days being few whatever the number of reports. The
+stream's clock, the greatest arrival time seen, only decides when a window closes; whether a
+report is late follows from its own times.
 
-At any moment the windows still open are the ones ending after the current watermark. Their
-provisional values can be computed from the source rows in those windows: none of those rows
-can have been dropped, because a row is dropped only when its window has closed.
+Each batch writes the totals that it changed under ``<output>/totals`` and appends the windows
+that it closed under ``<output>/closed``. With reports in order of arrival, every window is
+appended once; if one gets further reports after that, it is appended again with its new total.
 """
 
 from __future__ import annotations
@@ -17,101 +18,88 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.numbers import casualties, casualties_or_zero
-from tallyspark.streaming.sinks import batch_writer, init_table, read_appended, start_query
+from tallyspark.streaming.sinks import compact_latest, init_table, read_appended, read_latest, start_query, write_batch
 
-HOUR_MICROS = 3_600_000_000
 
+def hourly_reports(incidents: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """(window_start, reports, casualties) per hour of reported_at, with the time when the hour
+    closes and its latest report. A NULL count adds 0."""
+    hours = incidents.groupBy(F.window("reported_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.sum(casualties_or_zero("n_killed", "n_injured")).alias("casualties"),
+        F.max("reported_at").alias("latest_report"),
+    )
+    closes = F.col("w.end") + F.expr(f"interval {lateness}")
+    return hours.select(F.col("w.start").alias("window_start"), "reports", "casualties", closes.alias("closes_at"), "latest_report")
+
+
+def midnight(day: Column) -> Column:
+    """The day's first moment in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
+def daily_casualties(incidents: DataFrame, lateness: str = "30 days") -> DataFrame:
+    """(day, reports, casualties, late_reports) per incident day, with the time when the day
+    closes and its latest report. Reports that arrive once their day has closed, ``lateness``
+    after its end, count as late and add no casualties. Reports without a real date or with a
+    NULL count are left out."""
+    rows = incidents.select(strict_date("incident_date").alias("day"), casualties("n_killed", "n_injured").alias("c"), "reported_at").dropna()
+    closes = midnight(F.date_add("day", 1)) + F.expr(f"interval {lateness}")
+    on_time = F.col("reported_at") < F.col("closes_at")
+    days = rows.withColumn("closes_at", closes).groupBy("day", "closes_at").agg(
+        F.count_if(on_time).alias("reports"),
+        F.coalesce(F.sum(F.when(on_time, F.col("c"))), F.lit(0)).alias("casualties"),
+        F.count_if(~on_time).alias("late_reports"),
+        F.max("reported_at").alias("latest_report"),
+    )
+    return days.select("day", "reports", "casualties", "late_reports", "closes_at", "latest_report")
+
+
+def _clock(totals: DataFrame):
+    """The greatest arrival time in the totals, in microseconds (0 before the first report)."""
+    return totals.agg(F.max(F.unix_micros("latest_report"))).first()[0] or 0
+
+
+def update_windows(changed: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Stores the totals that one micro-batch changed and appends the windows that it closed.
+    It looks only at earlier batches, so replaying the batch gives the same."""
+    spark, key = changed.sparkSession, changed.columns[0]
+    write_batch(changed, f"{output_dir}/totals", batch_id)
+    changed = spark.read.parquet(f"{output_dir}/totals/batch_id={batch_id}")
+    earlier = read_latest(spark, f"{output_dir}/totals", [key], before=batch_id)
+    before = _clock(earlier)
+    now = max(before, _clock(changed))
+    closes = F.unix_micros("closes_at")
+    waiting = earlier.where(closes > before).join(changed.select(key), key, "left_anti")
+    write_batch(changed.unionByName(waiting).where(closes <= now), f"{output_dir}/closed", batch_id)
 
-def run_append_query(windowed: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
+
+def run_window_query(windowed: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
                      name: str | None = None, interval: str | None = None):
-    """Starts ``windowed`` in append mode into ``output_dir``; see ``start_query`` for the
-    trigger choices."""
-    init_table(windowed.sparkSession, output_dir, windowed.schema)
+    """Starts ``windowed``, a streaming ``hourly_reports`` or ``daily_casualties``; see
+    ``start_query`` for the trigger choices. A run that ends by itself then merges the totals of
+    its batches into one snapshot, on which later batches build."""
+    spark = windowed.sparkSession
+    for part in ("totals", "closed"):
+        init_table(spark, f"{output_dir}/{part}", windowed.schema)
     writer = (
-        windowed.writeStream.outputMode("append")
-        .foreachBatch(batch_writer(output_dir))
+        windowed.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: update_windows(changed, batch_id, output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return start_query(writer, available_now, interval, name)
+    query = start_query(writer, available_now, interval, name)
+    if available_now:
+        compact_latest(spark, f"{output_dir}/totals", windowed.columns[:1])
+    return query
 
 
-def hourly_report_windows(incidents: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """(window_start, reports, casualties) per one-hour window of reported_at; on a stream,
-    with a watermark of ``lateness``. A NULL count adds 0."""
-    rows = incidents
-    if incidents.isStreaming:
-        rows = rows.withWatermark("reported_at", lateness)
-    agg = rows.groupBy(F.window("reported_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.sum(casualties_or_zero("n_killed", "n_injured")).alias("casualties"),
-    )
-    return agg.select(F.col("w.start").alias("window_start"), "reports", "casualties")
-
-
-def incident_day(incident_date: Column | str) -> Column:
-    """The incident's day as a TIMESTAMP at midnight UTC, NULL unless a real yyyy-MM-dd date.
-    Built from the day number, so it does not depend on the session time zone."""
-    return F.timestamp_seconds(F.unix_date(strict_date(incident_date)).cast("long") * 86400)
-
-
-def daily_casualty_windows(incidents: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """(day, reports, casualties) per incident day; on a stream, with a watermark of
-    ``lateness`` on the incident day, so a day closes once reports for days ``lateness``
-    later have been seen. Reports without a real date or with a NULL count are left out."""
-    rows = incidents.select(
-        incident_day("incident_date").alias("event_day"),
-        casualties("n_killed", "n_injured").alias("c"),
-    ).where(F.col("event_day").isNotNull() & F.col("c").isNotNull())
-    if incidents.isStreaming:
-        rows = rows.withWatermark("event_day", lateness)
-    agg = rows.groupBy(F.window("event_day", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("reports"), F.sum("c").alias("casualties")
-    )
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-    return agg.select(day.alias("day"), "reports", "casualties")
-
-
-def current_hourly_counts(spark: SparkSession, output_dir: str, source_rows: DataFrame) -> DataFrame:
-    """Closed hourly windows from the appended table plus the still-open windows after the
-    last closed one, computed from ``source_rows`` (the batch view of the streamed reports).
-
-    Reports arrive in reported_at order, so no window closes before all its rows are seen:
-    every window up to the last closed one is final. The open part reads only rows at or
-    after the end of that window, a filter that reaches the Parquet scan. The one value read
-    back to the driver is the last closed window start.
-    """
-    closed = read_appended(spark, output_dir)
-    last = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
-    rows = source_rows
-    if last is not None:
-        # Epoch microseconds keep the bound exact whatever the session or local time zone.
-        rows = rows.where(F.col("reported_at") >= F.timestamp_micros(F.lit(last + HOUR_MICROS)))
-    return closed.unionByName(hourly_report_windows(rows))
-
-
-def current_daily_casualties(
-    spark: SparkSession, output_dir: str, source_rows: DataFrame, watermark: str | None
-) -> DataFrame:
-    """(day, reports, casualties, closed): the closed days from the appended table and the
-    days still open at ``watermark`` (the query's last event-time watermark) computed from
-    ``source_rows``. A day is open while its end lies after the watermark; none of its rows
-    can have been dropped as late, since a row is dropped only once its day has closed."""
-    closed = read_appended(spark, output_dir).withColumn("closed", F.lit(True))
-    day_start = F.unix_seconds(incident_day("incident_date"))
-    rows = source_rows
-    if watermark:
-        # A day is open while its end (start + one day) lies after the watermark; rows of
-        # closed days are filtered out before aggregating.
-        rows = rows.where(day_start + 86400 > F.unix_seconds(F.to_timestamp(F.lit(watermark))))
-    else:
-        last = closed.agg(F.max(F.unix_date("day"))).first()[0]
-        if last is not None:
-            rows = rows.where(day_start > F.lit((last + 1) * 86400 - 1))
-    open_days = daily_casualty_windows(rows)
-    return closed.unionByName(open_days.withColumn("closed", F.lit(False)))
-
-
-def last_watermark(query) -> str | None:
-    """The event-time watermark reported by the query's last micro-batch, if any."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
+def current_windows(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
+    """Every window's total so far, and whether it has closed."""
+    totals = read_latest(spark, f"{output_dir}/totals", [key])
+    closed = F.unix_micros("closes_at") <= _clock(totals)
+    return totals.withColumn("closed", closed).drop("closes_at", "latest_report")
+
+
+def closed_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The windows as they were appended when they closed."""
+    return read_appended(spark, f"{output_dir}/closed").drop("closes_at", "latest_report")

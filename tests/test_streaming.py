@@ -4,6 +4,7 @@ counted twice. Inputs are the sf0.01 tables split into several Parquet files."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -94,33 +95,36 @@ def test_word_count_stream(spark, sf001, staged):
 def test_hourly_windows_close_once(spark, sf001, staged):
     files, landing, work = staged("incidents", 4, "reported_at")
     full = spark.read.parquet(table_path(sf001, "incidents"))
-    _run_twice(spark, files, landing, full.schema, windows.hourly_report_windows, windows.run_append_query, work)
-    closed = spark.read.parquet(f"{work}/out")
-    # Each window is appended at most once.
+    _run_twice(spark, files, landing, full.schema, windows.hourly_reports, windows.run_window_query, work)
+    closed = windows.closed_windows(spark, f"{work}/out")
+    # Each window is appended once, with its final counts, and all but the last two have closed.
     assert closed.groupBy("window_start").count().where("count > 1").count() == 0
-    got = windows.current_hourly_counts(spark, f"{work}/out", full)
-    expected = windows.hourly_report_windows(full)
-    assert_same_rows(got.collect(), expected.collect(), "hourly windows")
+    expected = windows.hourly_reports(full).select("window_start", "reports", "casualties")
+    assert closed.exceptAll(expected).isEmpty() and closed.count() >= expected.count() - 2
+    got = windows.current_windows(spark, f"{work}/out", "window_start")
+    assert got.where("closed").count() == closed.count()
+    assert_same_rows(got.drop("closed").collect(), expected.collect(), "hourly windows")
 
 
-def test_daily_watermark_drops_only_late_reports(spark, sf001, staged):
-    files, landing, work = staged("incidents", 4, "reported_at")
+def test_daily_casualties_drop_only_late_reports(spark, sf001, staged):
+    files, landing, work = staged("incidents", 4)
     full = spark.read.parquet(table_path(sf001, "incidents"))
-    query = _run_twice(
-        spark, files, landing, full.schema,
-        lambda s: windows.daily_casualty_windows(s, "30 days"), windows.run_append_query, work,
-    )
-    got = windows.current_daily_casualties(spark, f"{work}/out", full, windows.last_watermark(query))
-    rows = got.collect()
-    days = [r["day"] for r in rows]
-    assert len(days) == len(set(days)), "a day appears twice"
-    exact = {r["day"]: r for r in windows.daily_casualty_windows(full).collect()}
-    for r in rows:
-        # Dropping late reports can only lower a closed day's counts; open days are exact.
-        assert r["reports"] <= exact[r["day"]]["reports"]
-        if not r["closed"]:
-            assert r["reports"] == exact[r["day"]]["reports"]
-    assert sum(r["reports"] for r in rows) <= sum(r["reports"] for r in exact.values())
+    _run_twice(spark, files[::-1], landing, full.schema, windows.daily_casualties, windows.run_window_query, work)
+    expected: dict = {}
+    for r in full.select("incident_date", "n_killed", "n_injured", "reported_at").collect():
+        try:
+            day = dt.datetime.strptime(r.incident_date or "", "%Y-%m-%d") if len(r.incident_date or "") == 10 else None
+        except ValueError:
+            continue
+        if day and r.n_killed is not None and r.n_injured is not None:
+            counts = expected.setdefault(day.date(), [0, 0, 0])
+            late = r.reported_at >= day + dt.timedelta(days=31)
+            counts[0] += not late
+            counts[1] += 0 if late else r.n_killed + r.n_injured
+            counts[2] += late
+    got = windows.current_windows(spark, f"{work}/out", "day").drop("closed").collect()
+    assert_same_rows(got, [(day, *counts) for day, counts in expected.items()], "days")
+    assert sum(c[2] for c in expected.values()) > 0
 
 
 def test_feed_ingest_exactly_once(spark, sf001, staged, tmp_path):

@@ -23,7 +23,14 @@ def parts(spark, data_root, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [streams.streaming_state_casualties, streams.streaming_night_color_counts, streams.streaming_word_count, streams.upsert_incident_reports],
+    [
+        streams.streaming_state_casualties,
+        streams.streaming_night_color_counts,
+        streams.streaming_word_count,
+        streams.streaming_hourly_report_counts,
+        streams.streaming_daily_casualties_watermark,
+        streams.upsert_incident_reports,
+    ],
 )
 def test_parts_and_one_file_agree(spark, sf0001, parts, job):
     whole, cut = job(spark, sf0001), job(spark, parts)
@@ -41,6 +48,17 @@ def test_feed_files_that_span_parts_are_ingested_whole(spark, parts, tmp_path):
     assert streams.incremental_incident_ingest(spark, parts, work).count() == expected
 
 
+@pytest.mark.parametrize("job", [streams.streaming_hourly_report_counts, streams.streaming_daily_casualties_watermark])
+def test_windows_count_reports_delivered_later(spark, sf0001, tmp_path, job):
+    reports = read_table(spark, sf0001, "incidents")
+    folder, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    for odd in (1, 0):  # the second half, with reports of the same hours, comes after a restart
+        reports.where(F.abs(F.hash("incident_id")) % 2 == odd).coalesce(2).write.mode("append").parquet(f"{folder}/incidents.parquet")
+        got = job(spark, folder, work)
+    assert got.exceptAll(job(spark, sf0001)).isEmpty()
+    assert got.agg(F.sum("reports")).first()[0] == job(spark, sf0001).agg(F.sum("reports")).first()[0]
+
+
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         stream_table(spark, str(tmp_path), "incidents")
