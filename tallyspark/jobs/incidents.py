@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs._base import table_job
 from tallyspark.plans import incidents as plan
+from tallyspark.plans import near_repeats
 from tallyspark.session import new_run_dir
 from tallyspark.sources.sinks import read_current_version, write_table, write_version
 from tallyspark.sources.tables import read_table
@@ -38,6 +39,7 @@ mass_incidents_by_year = table_job("incidents", plan.mass_incidents_by_year, thr
 incident_revisions = table_job("incidents", plan.incident_revisions)
 incident_report_corrections_by_state = table_job("incidents", plan.incident_report_corrections_by_state)
 monthly_casualties_as_known = table_job("incidents", plan.monthly_casualties_as_known)
+near_repeat_incidents = table_job("incidents", near_repeats.near_repeat_incidents, km=5.0, days=14)
 dedupe_incident_reports = table_job("incidents", plan.dedupe_incident_reports)
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyspark.jobs._base import table_job, writing_job
 from tallyspark.plans import text as plan
+from tallyspark.plans import text_index
+from tallyspark.session import new_run_dir
+from tallyspark.sources.tables import read_table
 
 word_count_clean = writing_job("word_count_clean", "text_lines", plan.word_count_job, preset="clean")
 word_count_clean_upper = writing_job("word_count_clean_upper", "text_lines", plan.word_count_job, preset="clean_upper")
@@ -24,3 +29,9 @@ approx_distinct_words = table_job("text_lines", plan.approx_distinct_words)
 character_frequency = table_job("text_lines", plan.character_frequency)
 repeated_line_counts = table_job("text_lines", plan.repeated_line_counts)
 line_length_stats = table_job("text_lines", plan.line_length_stats)
+
+
+def text_search_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the search index of all text lines (by default to a fresh folder under the shared
+    folder) and returns it; ``plans.text_index.look_up`` finds a word in it."""
+    return text_index.write_index(read_table(spark, tables_dir, "text_lines"), output or new_run_dir(spark, "text_search_index"))

@@ -69,7 +69,7 @@ def write_per_run(rows: DataFrame, output: str, label: str, value: str) -> None:
 
 def rank_saved_totals_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
     """Writes each run's ranked ``label<TAB>measure`` lines, largest first, per run."""
-    ranked = rank_saved_totals(lines, policy)
+    ranked = rank_saved_totals(lines, policy).checkpoint()  # sorting and the caller read it again
     write_per_run(ranked, output, "label", "measure")
     return ranked
 
@@ -77,6 +77,6 @@ def rank_saved_totals_job(lines: DataFrame, output: str, policy: str = "fail") -
 def share_from_saved_counts_job(lines: DataFrame, output: str, policy: str = "fail") -> DataFrame:
     """Writes each run's ``label<TAB>pct`` lines by descending count, per run; the total line
     is left out of the shares."""
-    shares = share_from_saved_counts(lines, policy)
+    shares = share_from_saved_counts(lines, policy).checkpoint()
     write_per_run(shares, output, "label", "pct")
     return shares

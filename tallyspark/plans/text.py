@@ -123,14 +123,14 @@ def word_count_job(lines: DataFrame, output: str, preset: str = "clean", min_cou
     """Writes ``word<TAB>n`` lines in ascending byte order of the word, unquoted (quotes
     inside tokens stay as they are), to ``output``, which must not exist. Returns the counts.
     ``single_file`` gathers the vocabulary into one part file: only for bounded vocabularies."""
-    counts = word_count_preset(lines, preset, min_count)
+    counts = word_count_preset(lines, preset, min_count).checkpoint()  # sorting and the caller read it again
     write_pairs(counts, output, "word", "n", [F.col("word")], single_file)
     return counts
 
 
 def char_count_job(lines: DataFrame, output: str) -> DataFrame:
     """Writes the character count as the single line ``word<TAB>n`` to ``output``."""
-    counts = char_count(lines)
+    counts = char_count(lines).checkpoint()
     write_pairs(counts, output, "label", "n", [F.col("label")], single_file=True)
     return counts
 

@@ -22,6 +22,11 @@ def test_saved_totals_are_written_for_each_run(spark, sf0001, tmp_path, job):
     assert rows == spark.read.option("recursiveFileLookup", True).text(str(tmp_path / "out")).count() > 0
 
 
+@pytest.mark.parametrize("job", [text.word_count_upper, text.char_count, saved.rank_saved_totals, saved.share_from_saved_counts])
+def test_written_results_are_not_computed_again(spark, sf0001, job):
+    assert job(spark, sf0001).inputFiles() == []
+
+
 @pytest.mark.parametrize(("lines", "valid", "invalid"), [([LINE], 1, 0), (["short"], 0, 1), ([], 0, 0)])
 def test_feeds_of_one_kind_give_empty_tables(spark, tmp_path, lines, valid, invalid):
     rows = [(line, "feed.csv", i) for i, line in enumerate(lines)]
