@@ -36,7 +36,7 @@ def licences_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogates_for_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data and credentials."""
-    return personal_data.replace_personal_data(table(spark, tables_dir, "documents"), key="tallyspark")
+    return personal_data.replace_personal_data(table(spark, tables_dir, "documents"), personal_data.configured_key(spark))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
