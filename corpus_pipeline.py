@@ -29,7 +29,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data and credentials by surrogates."""
-    return personal_data.with_surrogates(docs, key="tallyspark")
+    return personal_data.with_surrogates(docs, personal_data.configured_key(spark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
