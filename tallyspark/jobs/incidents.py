@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs._base import table_job
 from tallyspark.plans import incidents as plan
-from tallyspark.plans import near_repeats
+from tallyspark.plans import level_breaks, near_repeats, nowcast, place_sketches, tag_rules
 from tallyspark.session import new_run_dir
 from tallyspark.sources.sinks import read_current_version, write_table, write_version
 from tallyspark.sources.tables import read_table
@@ -40,6 +40,9 @@ incident_revisions = table_job("incidents", plan.incident_revisions)
 incident_report_corrections_by_state = table_job("incidents", plan.incident_report_corrections_by_state)
 monthly_casualties_as_known = table_job("incidents", plan.monthly_casualties_as_known)
 near_repeat_incidents = table_job("incidents", near_repeats.near_repeat_incidents, km=5.0, days=14)
+recent_casualties_nowcast = table_job("incidents", nowcast.recent_casualties_nowcast, at="2018-03")
+state_casualty_level_breaks = table_job("incidents", level_breaks.state_casualty_level_breaks, least=6)
+characteristic_rules = table_job("incidents", tag_rules.characteristic_rules)
 dedupe_incident_reports = table_job("incidents", plan.dedupe_incident_reports)
 
 
@@ -65,3 +68,11 @@ def clean_incidents_table(spark: SparkSession, tables_dir: str, output: str | No
     cleaned = plan.clean_incidents_table(read_table(spark, tables_dir, "incidents"))
     write_version(cleaned.sortWithinPartitions("incident_id"), output)
     return read_current_version(spark, output)
+
+
+def reporting_places_by_span(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Stores a summary of each day's reporting places (by default in a fresh folder under the
+    shared folder) and estimates from these how many places reported in each span."""
+    output = output or new_run_dir(spark, "reporting_places_by_span")
+    place_sketches.add_reports(read_table(spark, tables_dir, "incidents"), output)
+    return place_sketches.places_by_span(spark.read.parquet(output))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import new_run_dir
 from tallyspark.sources.tables import stream_table
-from tallyspark.streaming import ingest, totals, windows
+from tallyspark.streaming import ingest, overdue, totals, windows
 
 
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -82,3 +82,12 @@ def incremental_incident_ingest(spark: SparkSession, tables_dir: str, work_dir:
     out, ck = _dirs(spark, "incremental_incident_ingest", work_dir)
     ingest.run_feed_ingest(stream_table(spark, tables_dir, "incident_lines", files_per_batch), out, ck)
     return ingest.ingested_records(spark, out)
+
+
+def overdue_feed_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Feed lines whose report had not come when both tables had moved an hour past them."""
+    out, ck = _dirs(spark, "overdue_feed_lines", work_dir)
+    receipts, incidents = (stream_table(spark, tables_dir, name, files_per_batch) for name in ("feed_receipts", "incidents"))
+    overdue.run_overdue_query(overdue.lines_and_reports(receipts, incidents), out, ck)
+    return overdue.overdue_lines(spark, out)

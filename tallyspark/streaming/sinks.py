@@ -48,7 +48,7 @@ def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def init_table(spark: SparkSession, table_dir: str, schema: StructType) -> None:
+def init_table(spark: SparkSession, table_dir: str, schema: StructType | str) -> None:
     """Creates the table with an empty placeholder batch (id -1) holding the schema, so that
     readers work before the first micro-batch has written anything."""
     placeholder = batch_path(table_dir, -1)

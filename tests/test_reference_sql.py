@@ -8,11 +8,11 @@ import os
 import duckdb
 import pytest
 
-from tallyspark.jobs import accidents, analytics, feeds, incidents, saved, text
+from tallyspark.jobs import accidents, analytics, feeds, incidents, saved, streams, text
 from tallyspark.oracles import reference_sql
 from tests.rows import assert_same_rows
 
-JOB_MODULES = [incidents, accidents, feeds, saved, text, analytics]
+JOB_MODULES = [incidents, accidents, feeds, saved, text, analytics, streams]
 TABLES = ["incidents", "incident_lines", "accidents", "accident_lines", "text_lines", "total_lines", "feed_receipts"]
 
 
