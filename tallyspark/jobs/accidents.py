@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tallyspark.jobs._base import table_job
 from tallyspark.plans import accidents as plan
-from tallyspark.plans import injury_risk
+from tallyspark.plans import accident_clusters, injury_risk
 
 night_color_counts = table_job("accidents", plan.night_color_counts)
 night_color_share = table_job("accidents", plan.night_color_share)
@@ -23,3 +23,4 @@ night_injuries_by_road_type = table_job("accidents", plan.night_injuries_by_road
 night_color_share_trend = table_job("accidents", plan.night_color_share_trend)
 weekly_night_accidents_by_district = table_job("accidents", plan.weekly_night_accidents_by_district)
 injury_risk_factors = table_job("accidents", injury_risk.injury_risk_factors)
+unusual_accident_clusters = table_job("accidents", accident_clusters.unusual_accident_clusters)

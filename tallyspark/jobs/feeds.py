@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans import feeds as plan
+from tallyspark.plans import line_repair
 from tallyspark.session import new_run_dir
 from tallyspark.sources.feeds import (
     ACCIDENT_RECORD_COLUMNS,
@@ -43,6 +44,19 @@ def quarantine_incident_lines(spark: SparkSession, tables_dir: str, output: str
     return quarantine.select(*QUARANTINE_COLUMNS)
 
 
+def repair_incident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the records recovered from quarantined incident lines to ``<output>/repaired`` and
+    the lines that stay in quarantine to ``<output>/quarantine``; returns the records."""
+    output = output or new_run_dir(spark, "repair_incident_lines")
+    again = line_repair.read_again(read_table(spark, tables_dir, "incident_lines")).persist()
+    try:
+        again.where("killed is not null").select(*INCIDENT_RECORD_COLUMNS).write.parquet(f"{output}/repaired")
+        again.where("killed is null").select(*QUARANTINE_COLUMNS).write.parquet(f"{output}/quarantine")
+    finally:
+        again.unpersist()
+    return spark.read.parquet(f"{output}/repaired")
+
+
 def parse_accident_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Parses accident feed lines, writes records and quarantine, returns the records."""
     records = _write_parsed(spark, tables_dir, "accident_lines", parse_accidents,

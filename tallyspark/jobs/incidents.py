@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs._base import table_job
 from tallyspark.plans import incidents as plan
-from tallyspark.plans import level_breaks, near_repeats, nowcast, place_sketches, tag_rules
+from tallyspark.plans import level_breaks, near_repeats, note_words, nowcast, place_sketches, tag_rules
 from tallyspark.session import new_run_dir
 from tallyspark.sources.sinks import read_current_version, write_table, write_version
 from tallyspark.sources.tables import read_table
@@ -42,6 +42,7 @@ monthly_casualties_as_known = table_job("incidents", plan.monthly_casualties_as_
 near_repeat_incidents = table_job("incidents", near_repeats.near_repeat_incidents, km=5.0, days=14)
 recent_casualties_nowcast = table_job("incidents", nowcast.recent_casualties_nowcast, at="2018-03")
 state_casualty_level_breaks = table_job("incidents", level_breaks.state_casualty_level_breaks, least=6)
+fatal_incident_words = table_job("incidents", note_words.fatal_incident_words)
 characteristic_rules = table_job("incidents", tag_rules.characteristic_rules)
 dedupe_incident_reports = table_job("incidents", plan.dedupe_incident_reports)
 
