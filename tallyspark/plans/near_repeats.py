@@ -51,7 +51,8 @@ def near_repeat_incidents(incidents: DataFrame, km: float = 5.0, days: int = 14)
     earlier = spots.select("incident_date", "n", "x", "y", "z", F.explode(F.array(F.col("span"), F.col("span") + 1)).alias("span"), "cx", "cy", "cz")
     for c in cells:
         earlier = earlier.select(*[x for x in earlier.columns if x != c], _neighbours(F.col(c)).alias(c))
-    earlier = earlier.alias("earlier")
+    from_centre = F.sqrt(sum((F.col(c) + 0.5) ** 2 for c in cells)) * width  # most neighbours miss the sphere's surface
+    earlier = earlier.where(F.abs(from_centre - 1) <= width).alias("earlier")
     apart = sum((F.col(f"later.{c}") - F.col(f"earlier.{c}")) ** 2 for c in "xyz")
     gap = F.date_diff("later.incident_date", "earlier.incident_date")
     same_cell = [F.col(f"later.{c}") == F.col(f"earlier.{c}") for c in ("span", *cells)]
