@@ -75,6 +75,12 @@ def _columns(data: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -
     return np.ascontiguousarray(rows).view(">u8").astype(np.uint64)
 
 
+def _leads(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The leading tokens of the suffixes at these places, as byte strings to compare."""
+    rows = np.take(data, at[:, None] + np.arange(TOKEN_BYTES), mode="clip")
+    return np.ascontiguousarray(rows).view(f"S{TOKEN_BYTES}")[:, 0]
+
+
 def _sorted(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Multikey quicksort: orders rows by their first number, then only those that are still
     tied by the next, and so on. Returns the order, and for each row in it the number of
@@ -165,8 +171,7 @@ class _Block:
         around = arrays.span_hashes(self.data, found.first, found.last + self.size)
         around ^= arrays.mix((found.at - found.first).astype(np.uint64))
         _, one, which = np.unique(around, return_index=True, return_inverse=True)
-        lead = _columns(self.data, found.at[one], found.at[one] + 8, 8)[:, 0] >> np.uint64(1)
-        bucket = np.searchsorted(splitters, lead, "right")
+        bucket = np.searchsorted(splitters, _leads(self.data, found.at[one]), "right")
         order = np.argsort(bucket, kind="stable")
         back = np.empty(len(order), np.int64)
         back[order] = np.arange(len(order))
@@ -181,8 +186,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, block_byt
     fourteen neighbouring strings: in each string, the one whose leading token has the least
     hash, which equal strings choose alike. A sketch drops the suffixes whose leading token
     occurs in one block alone. Splitters sampled from the texts deal the others out by their
-    leading bytes; each bucket orders its own by multikey quicksort and compares neighbours,
-    by the bytes themselves. A splitter never parts suffixes with equal leading bytes, so no
+    leading tokens; each bucket orders its own by multikey quicksort and compares neighbours,
+    by the bytes themselves. A splitter never parts suffixes with equal leading tokens, so no
     equal strings face each other across a boundary. A block sends each distinct surrounding
     once, however many documents share it.
 
@@ -244,19 +249,19 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, block_byt
 
 
 def _splitters(docs: DataFrame, dealt: blocks.Blocks, size: int, token: int) -> np.ndarray:
-    """Leading bytes that part the suffixes of a sample into equal buckets."""
+    """Leading tokens that part the suffixes of a sample into equal buckets. Whole tokens tell
+    apart the many suffixes that begin with the same frequent words."""
 
     def leads(batches):
         for batch in batches:
             data, bounds = arrays.utf8(batch["text"])
-            at = _suffixes(data, bounds, size, token).at
-            yield pa.record_batch({"lead": (_columns(data, at, at + 8, 8)[:, 0] >> np.uint64(1)).astype(np.int64)})
+            found = _leads(data, _suffixes(data, bounds, size, token).at)
+            yield pa.record_batch({"lead": pa.array(found.tolist(), pa.binary())})
 
     buckets = 1 << dealt.slice_bits
     sample = docs.select("text").sample(min(1.0, SPLITTER_BYTES / max(1, dealt.text_bytes)), seed=1)
-    shares = [i / buckets for i in range(1, buckets)]
-    found = sample.mapInArrow(leads, "lead long").agg(F.percentile_approx("lead", shares, max(10_000, 20 * buckets))).first()[0]
-    return np.unique(np.array(found or [], np.uint64))
+    found = np.sort(np.array(sample.mapInArrow(leads, "lead binary").toArrow()["lead"].to_pylist(), f"S{TOKEN_BYTES}"))
+    return np.unique(found[np.arange(1, buckets) * len(found) // buckets]) if len(found) else found
 
 
 def _remaining(doc_ids: pa.ChunkedArray, block: _Block, masks: np.ndarray) -> pa.Table:

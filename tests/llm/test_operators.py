@@ -67,9 +67,11 @@ def test_repeated_windows(docs, rows, empty):
 
 
 def test_repeated_strings(docs, rows, empty):
-    expected = Counter((i, bytes(b for k, b in enumerate(p) if k not in gone), len(p), len(gone)) for i, p, gone in _covered(rows, str.encode, 50))
+    expected = Counter(
+        (i, bytes(b for k, b in enumerate(p) if k not in gone), len(p), len(gone), sum(k - 1 not in gone for k in gone)) for i, p, gone in _covered(rows, str.encode, 50)
+    )
     kept = suffix_dedup.remove_repeated_strings(docs, block_bytes=4000).collect()
-    assert Counter((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed) for r in kept) == expected
+    assert Counter((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in kept) == expected
     assert suffix_dedup.remove_repeated_strings(empty).count() == 0
 
 
