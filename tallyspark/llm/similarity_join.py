@@ -198,5 +198,8 @@ def without_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     smallest doc_id. Equal rows become one; rows without an id are kept if one of them is its
     component's only document."""
     linked = link_similar(docs, size, percent)
-    kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    # One key for the join and for equal rows, null ids included, so that texts are shuffled once.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key.alias("id_of_kept"))
+    keyed = docs.withColumn("id_of_document", key)
+    return keyed.join(kept, keyed["id_of_document"] == kept["id_of_kept"], "left_semi").dropDuplicates(["id_of_document", "text"]).drop("id_of_document")

@@ -230,3 +230,14 @@ def test_mixing_keeps_its_limits(docs, empty):
     assert abs(drawn.agg(F.sum("n_words")).first()[0] - total) < 0.5 * total  # one text has half of the words
     assert drawn.where("n_words = 0 or text is null").count() == 0
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_one_document_of_each_component_stays(docs, rows):
+    linked = {r.doc_id: r.component_id for r in similarity_join.link_similar(docs).collect()}
+    expected = {(i, t) for i, t, *_ in rows if linked[i] == i}
+    kept = similarity_join.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(expected)
+    assert len(expected) < len(rows) - 10
+    none = docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long"))
+    assert [r.doc_id for r in similarity_join.without_near_copies(none).collect()] == [None]
