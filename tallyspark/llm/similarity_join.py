@@ -47,24 +47,23 @@ class _Shingles:
         self.limits = np.searchsorted(self.text, np.arange(len(bounds)))
 
 
-def _sets(docs: DataFrame, size: int, percent: int, block_bytes: int) -> DataFrame:
+def _sets(docs: DataFrame, size: int, percent: int, block_bytes: int, fan_bits: int) -> DataFrame:
     """Each document's shingle count and, unless too few of its shingles occur elsewhere for
     any link, its set: a key that equal sets share, the tokens (the shingles that occur
     elsewhere) and the prefix, the tokens of which any linked document's prefix has one."""
-    dealt = blocks.in_blocks(docs, block_bytes)
+    dealt = blocks.in_blocks(docs, block_bytes, fan_bits)
     slice_bits = dealt.slice_bits
     bits = min(62, max(slice_bits + 1, math.ceil(math.log2(_CELLS_PER_BYTE * dealt.text_bytes + 2))))
 
     def sketch(table: pa.Table) -> pa.Table:
-        cells = np.unique(_Shingles(table, size).hashes >> np.uint64(64 - bits))
-        return blocks.send(table["block"][0].as_py(), cells, bits, slice_bits)
+        cells, texts = np.unique(_Shingles(table, size).hashes >> np.uint64(64 - bits), return_counts=True)
+        return blocks.send(table["block"][0].as_py(), cells, bits, slice_bits, texts.astype(np.uint32))
 
     def choose(table: pa.Table, told: pa.Table) -> pa.Table:
         found = _Shingles(table, size)
-        _, at, here = np.unique(found.hashes, return_inverse=True, return_counts=True)
         _, cell = np.unique(found.hashes >> np.uint64(64 - bits), return_inverse=True)
-        spread = blocks.counts(told)[cell] if len(cell) else np.zeros(0, np.uint8)
-        shared = (spread > 1) | (here[at] > 1)
+        spread = blocks.sums(told)[cell]  # in how many texts a shingle occurs, or a few more
+        shared = spread > 1
         rows = []
         for i, doc_id in enumerate(table["doc_id"].to_pylist()):
             part = slice(found.limits[i], found.limits[i + 1])
@@ -82,7 +81,7 @@ def _sets(docs: DataFrame, size: int, percent: int, block_bytes: int) -> DataFra
         names = ["doc_id", "n_shingles", "key", "tokens", "prefix"]
         return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
-    told = blocks.block_counts(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT))
+    told = blocks.summed_up(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT), dealt, bits)
     return dealt.rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(choose, _SETS)
 
 
@@ -162,7 +161,7 @@ def _matrix_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     return _linked(pairs.select(F.col("key").alias("a"), "b"), sets, percent)
 
 
-def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY, block_bytes: int = blocks.BLOCK_BYTES, fan_bits: int = blocks.FAN_BITS) -> DataFrame:
     """Joins documents whose sets of `size`-word shingles have a Jaccard similarity of at least
     `percent`, and gives each its connected component. No link is missed.
 
@@ -179,7 +178,7 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMI
     without links), one row for each row of docs. Null and empty texts have no shingles and no
     links. Rows without an id take part, but name no component.
     """
-    every = _sets(docs, size, percent, block_bytes).checkpoint()
+    every = _sets(docs, size, percent, block_bytes, fan_bits).checkpoint()
     sets = every.where("key is not null").groupBy("key").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("prefix").alias("prefix")).checkpoint()
     links = _linked(_central_partners(sets, percent), sets, percent).checkpoint()
     near = connected(links)

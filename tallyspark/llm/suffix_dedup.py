@@ -178,7 +178,7 @@ class _Block:
         return some, back[which], some[one[order]], bucket[order]
 
 
-def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, block_bytes: int = blocks.BLOCK_BYTES, fan_bits: int = blocks.FAN_BITS) -> DataFrame:
     """Removes every byte covered by a string of `size` bytes that also starts in a document
     with a smaller doc_id. Texts are UTF-8 bytes; strings never cross documents.
 
@@ -198,7 +198,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, block_byt
     token = min(TOKEN_BYTES, size)
     if size - token > 31 or size < 24:
         raise ValueError("size must be from 24 to 55 bytes")
-    dealt = blocks.in_blocks(docs, block_bytes)
+    dealt = blocks.in_blocks(docs, block_bytes, fan_bits)
     slice_bits = dealt.slice_bits
     bits = min(62, max(slice_bits + 1, math.ceil(math.log2(_CELLS_PER_BYTE * dealt.text_bytes + 2))))
     splitters = _splitters(docs, dealt, size, token)
@@ -241,7 +241,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, block_byt
         masks[again] |= _earlier(block.data, block.chosen(again), owner[again], size)
         return _remaining(table["doc_id"], block, masks)
 
-    sketched = blocks.in_other_blocks(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT))
+    sketched = blocks.in_other_blocks(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT), dealt, bits)
     sent = dealt.rows.groupBy("block").cogroup(sketched.groupBy("block")).applyInArrow(send, "bucket int, block int, left binary, right binary, texts binary")
     found = sent.groupBy("bucket").applyInArrow(compare, blocks.ANSWERS)
     told = sketched.withColumn("step", F.lit(0)).union(found.withColumn("step", F.lit(1)))
@@ -258,7 +258,7 @@ def _splitters(docs: DataFrame, dealt: blocks.Blocks, size: int, token: int) ->
             found = _leads(data, _suffixes(data, bounds, size, token).at)
             yield pa.record_batch({"lead": pa.array(found.tolist(), pa.binary())})
 
-    buckets = 1 << dealt.slice_bits
+    buckets = 1 << max(1, dealt.count.bit_length() - 1)
     sample = docs.select("text").sample(min(1.0, SPLITTER_BYTES / max(1, dealt.text_bytes)), seed=1)
     found = np.sort(np.array(sample.mapInArrow(leads, "lead binary").toArrow()["lead"].to_pylist(), f"S{TOKEN_BYTES}"))
     return np.unique(found[np.arange(1, buckets) * len(found) // buckets]) if len(found) else found

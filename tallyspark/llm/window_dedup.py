@@ -56,7 +56,7 @@ def _distinct(keys: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return a[new], b[new], at
 
 
-def remove_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = blocks.BLOCK_BYTES, fan_bits: int = blocks.FAN_BITS) -> DataFrame:
     """Removes every word covered by a window of consecutive words that also starts in a
     document with a smaller doc_id. Words are runs of characters other than ASCII whitespace.
 
@@ -71,7 +71,7 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, b
     for each row of docs. Null and empty texts have no words and give an empty text. Rows with
     one id don't count as earlier than each other; rows without an id come after all others.
     """
-    dealt = blocks.in_blocks(docs, block_bytes)
+    dealt = blocks.in_blocks(docs, block_bytes, fan_bits)
     bits = min(62, max(dealt.slice_bits + 1, math.ceil(math.log2(CELLS_PER_BYTE * dealt.text_bytes + 2))))
     slice_bits, size = dealt.slice_bits, window_words
 
@@ -96,9 +96,9 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, b
         repeated |= _after_first(windows, blocks.ids(table))
         return _kept(table["doc_id"], windows, windows.starts[repeated])
 
-    sketched = blocks.in_other_blocks(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT))
+    sketched = blocks.in_other_blocks(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT), dealt, bits)
     sent = dealt.rows.groupBy("block").cogroup(sketched.groupBy("block")).applyInArrow(exact, blocks.SENT)
-    told = sketched.withColumn("step", F.lit(0)).union(blocks.in_earlier_blocks(sent).withColumn("step", F.lit(1)))
+    told = sketched.withColumn("step", F.lit(0)).union(blocks.in_earlier_blocks(sent, dealt, 64).withColumn("step", F.lit(1)))
     return dealt.rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut, _RESULT)
 
 

@@ -58,24 +58,32 @@ def _covered(rows, pieces, size):
         yield i, p, gone
 
 
-def test_repeated_windows(docs, rows, empty):
+#: Blocks of all sizes must find the same: a few that ask one another at once, and many that
+#: merge what they ask in several steps.
+LAYOUTS = pytest.mark.parametrize("layout", [{"block_bytes": 4000}, {"block_bytes": 1500, "fan_bits": 1}], ids=["few", "many"])
+
+
+@LAYOUTS
+def test_repeated_windows(docs, rows, empty, layout):
     expected = Counter((i, " ".join(w for k, w in enumerate(p) if k not in gone), len(p), len(gone)) for i, p, gone in _covered(rows, WORD.findall, 13))
-    kept = window_dedup.remove_repeated_windows(docs, block_bytes=4000)
+    kept = window_dedup.remove_repeated_windows(docs, **layout)
     assert Counter(map(tuple, kept.collect())) == expected
     assert sum(x[3] for x in expected) > 0
     assert window_dedup.remove_repeated_windows(empty).count() == 0
 
 
-def test_repeated_strings(docs, rows, empty):
+@LAYOUTS
+def test_repeated_strings(docs, rows, empty, layout):
     expected = Counter(
         (i, bytes(b for k, b in enumerate(p) if k not in gone), len(p), len(gone), sum(k - 1 not in gone for k in gone)) for i, p, gone in _covered(rows, str.encode, 50)
     )
-    kept = suffix_dedup.remove_repeated_strings(docs, block_bytes=4000).collect()
+    kept = suffix_dedup.remove_repeated_strings(docs, **layout).collect()
     assert Counter((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in kept) == expected
     assert suffix_dedup.remove_repeated_strings(empty).count() == 0
 
 
-def test_similar_documents(docs, rows, empty):
+@LAYOUTS
+def test_similar_documents(docs, rows, empty, layout):
     def shingles(text):
         words = WORD.findall((text or "").lower())
         n = min(5, len(words))
@@ -90,7 +98,7 @@ def test_similar_documents(docs, rows, empty):
                 label = [new if v == old else v for v in label]
     least = {v: min(i for (i, _), w in zip(sets, label) if w == v) for v in label}
     expected = Counter((i, len(s), least[v]) for (i, s), v in zip(sets, label))
-    assert Counter(map(tuple, similarity_join.link_similar(docs, block_bytes=4000).collect())) == expected
+    assert Counter(map(tuple, similarity_join.link_similar(docs, **layout).collect())) == expected
     assert similarity_join.link_similar(empty).count() == 0
 
 
