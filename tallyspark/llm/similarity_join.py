@@ -21,7 +21,9 @@ SIMILARITY = 80
 GROUP_DOCUMENTS = 32
 
 _CELLS_PER_BYTE = 4
-_SETS = "doc_id long, n_shingles long, key binary, tokens binary, prefix array<long>"
+_SETS = "doc_id long, n_shingles long, key binary, tokens binary, prefix array<long>, parities array<long>"
+#: Parities that tell most unlike sets apart without their tokens.
+_PARITIES = 512
 
 
 class _Shingles:
@@ -50,7 +52,8 @@ class _Shingles:
 def _sets(docs: DataFrame, size: int, percent: int, block_bytes: int, fan_bits: int) -> DataFrame:
     """Each document's shingle count and, unless too few of its shingles occur elsewhere for
     any link, its set: a key that equal sets share, the tokens (the shingles that occur
-    elsewhere) and the prefix, the tokens of which any linked document's prefix has one."""
+    elsewhere), the prefix, the tokens of which any linked document's prefix has one, and
+    parities: for each value of a token's last bits, whether an odd number of tokens has it."""
     dealt = blocks.in_blocks(docs, block_bytes, fan_bits)
     slice_bits = dealt.slice_bits
     bits = min(62, max(slice_bits + 1, math.ceil(math.log2(_CELLS_PER_BYTE * dealt.text_bytes + 2))))
@@ -70,15 +73,17 @@ def _sets(docs: DataFrame, size: int, percent: int, block_bytes: int, fan_bits:
             hashes, n = found.hashes[part], int(found.limits[i + 1] - found.limits[i])
             tokens = hashes[shared[part]]
             if not n or 100 * len(tokens) < percent * n:
-                rows.append((doc_id, n, None, None, None))
+                rows.append((doc_id, n, None, None, None, None))
                 continue
-            # Rarest first, by an order that all documents share; unshared shingles lead it.
+            # Rarest first, by an order that all documents share; unshared shingles lead it. Those of
+            # one passage are equally rare and so stay together, and few documents meet by chance.
             least = -(-percent * n // 100)
             order = np.lexsort((tokens, spread[part][shared[part]]))
             prefix = tokens[order[: len(tokens) - least + 1]]
-            rows.append((doc_id, n, hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), tokens.tobytes(), prefix.view(np.int64)))
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-        names = ["doc_id", "n_shingles", "key", "tokens", "prefix"]
+            odd = np.packbits(np.bincount((tokens % _PARITIES).astype(np.int64), minlength=_PARITIES) % 2 > 0)
+            rows.append((doc_id, n, hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), tokens.tobytes(), prefix.view(np.int64), odd.view(np.int64)))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["doc_id", "n_shingles", "key", "tokens", "prefix", "parities"]
         return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
     told = blocks.summed_up(dealt.rows.groupBy("block").applyInArrow(sketch, blocks.SENT), dealt, bits)
@@ -123,21 +128,51 @@ def _central_partners(sets: DataFrame, percent: int) -> DataFrame:
     return votes.groupBy("a").agg(F.max_by("center.key", F.struct("count", -F.col("center.own"), "center.key")).alias("b"))
 
 
+def _within_reach(met: DataFrame, percent: int) -> DataFrame:
+    """The groups that a document may link with by the places of the rare tokens they share. met:
+    one row for each such token, with how many tokens stand behind it in the document and, at
+    most, in a member of the group.
+
+    All documents order their tokens alike, so what two of them share is the rare tokens counted
+    here and, at most, all that stands behind the last of these. In a group of several members
+    the last one differs, and what stands behind the first is taken."""
+    behind = F.least("behind", "other_behind")
+    room = F.when(F.col("other_members") == 1, F.min(behind)).otherwise(F.max(behind))
+    shared = met.groupBy("key", "other", "other_group", "other_members").agg((F.count("*") + room).alias("most"), (F.first("n") + F.min("other_n")).alias("both"))
+    near = shared.where((100 + percent) * F.col("most") >= percent * F.col("both"))
+    return near.select("key", "other", "other_group", (F.col("other_members") == 1).alias("alone"))
+
+
+def _without_odd_ones(queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The queries but for those to a single document whose parities differ in more places than
+    the two sets may differ in tokens; each differing place takes one such token at least."""
+    of = [sets.select(F.col("key").alias(k), F.col("n_shingles").alias(f"n_{k}"), (F.octet_length("tokens") / 8).alias(f"size_{k}"), F.col("parities").alias(f"parities_{k}")) for k in ("key", "other")]
+    pairs = queries.where("alone").join(of[0], "key").join(of[1], "other")
+    places = F.zip_with("parities_key", "parities_other", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(places, F.lit(0), lambda n, x: n + x)
+    # Tokens in common, at most, against those that a link takes.
+    most = (F.col("size_key") + F.col("size_other") - differ) / 2
+    alike = pairs.where((100 + percent) * most >= percent * (F.col("n_key") + F.col("n_other")))
+    return alike.select("key", "other", "other_group").union(queries.where("not alone").select("key", "other", "other_group"))
+
+
 def _matrix_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different components. groups: key, component,
     members (of the component) and group."""
     # The shared tokens of a document limit how large a document it can link with at all.
     largest = F.floor(F.octet_length("tokens") / 8 * (100 + percent) / percent + 1e-6) - F.col("n_shingles")
-    placed = sets.select("key", F.col("n_shingles").alias("n"), largest.alias("largest"), F.explode("prefix").alias("token")).join(groups, "key")
+    placed = sets.select("key", F.col("n_shingles").alias("n"), largest.alias("largest"), (F.octet_length("tokens") / 8).alias("size"), F.posexplode("prefix").alias("place", "token"))
+    placed = placed.withColumn("behind", F.col("size").cast("int") - F.col("place") - 1).drop("size", "place").join(groups, "key")
     sizes = placed.groupBy("token").agg(F.min("n").alias("least_n"), F.max("largest").alias("most_largest"))
     placed = placed.join(sizes, "token").where("least_n <= largest and n <= most_largest").drop("least_n", "most_largest")
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = placed.join(mixed.select("token"), "token").checkpoint()
-    matrix = placed.groupBy("token", F.col("members").alias("other_members"), F.col("component").alias("other"), F.col("group").alias("other_group")).agg(F.min("n").alias("other_n"), F.max("largest").alias("other_largest"))
+    matrix = placed.groupBy("token", F.col("members").alias("other_members"), F.col("component").alias("other"), F.col("group").alias("other_group")).agg(F.min("n").alias("other_n"), F.max("largest").alias("other_largest"), F.max("behind").alias("other_behind"))
     # Documents of the smaller component ask the groups of the larger, which are fewer.
     asks = F.struct("members", "component") < F.struct("other_members", "other")
     fits = asks & (F.col("other_n") <= F.col("largest")) & (F.col("n") <= F.col("other_largest"))
-    queries = placed.join(matrix, (placed["token"] == matrix["token"]) & fits).select("key", "other", "other_group").distinct()
+    met = placed.join(matrix, (placed["token"] == matrix["token"]) & fits)
+    queries = _without_odd_ones(_within_reach(met, percent).checkpoint(), sets, percent)
 
     def unite(table: pa.Table) -> pa.Table:
         union = np.unique(np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64))
@@ -179,7 +214,7 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMI
     links. Rows without an id take part, but name no component.
     """
     every = _sets(docs, size, percent, block_bytes, fan_bits).checkpoint()
-    sets = every.where("key is not null").groupBy("key").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("prefix").alias("prefix")).checkpoint()
+    sets = every.where("key is not null").groupBy("key").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("prefix").alias("prefix"), F.first("parities").alias("parities")).checkpoint()
     links = _linked(_central_partners(sets, percent), sets, percent).checkpoint()
     near = connected(links)
     placed = sets.select("key").join(near.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("component", "key").alias("component"))

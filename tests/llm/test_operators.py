@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import benchmarks, languages, licences, mixing, personal_data, quality, similarity_join, suffix_dedup, toxicity, window_dedup
+from tallyspark.llm import benchmarks, blocks, languages, licences, mixing, personal_data, quality, similarity_join, suffix_dedup, toxicity, window_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, block int, place string"
@@ -82,8 +82,9 @@ def test_repeated_strings(docs, rows, empty, layout):
     assert suffix_dedup.remove_repeated_strings(empty).count() == 0
 
 
-@LAYOUTS
-def test_similar_documents(docs, rows, empty, layout):
+def _linked_sets(rows):
+    """Each row's id, its number of shingles and the least id that it is linked with."""
+
     def shingles(text):
         words = WORD.findall((text or "").lower())
         n = min(5, len(words))
@@ -97,11 +98,36 @@ def test_similar_documents(docs, rows, empty, layout):
                 old, new = label[a], label[b]
                 label = [new if v == old else v for v in label]
     least = {v: min(i for (i, _), w in zip(sets, label) if w == v) for v in label}
-    expected = Counter((i, len(s), least[v]) for (i, s), v in zip(sets, label))
-    assert Counter(map(tuple, similarity_join.link_similar(docs, **layout).collect())) == expected
+    return Counter((i, len(s), least[v]) for (i, s), v in zip(sets, label))
+
+
+@LAYOUTS
+def test_similar_documents(docs, rows, empty, layout):
+    assert Counter(map(tuple, similarity_join.link_similar(docs, **layout).collect())) == _linked_sets(rows)
     assert similarity_join.link_similar(empty).count() == 0
 
 
+def test_similar_documents_made_of_shared_passages(spark):
+    pick = random.Random(3)
+    pool = [" ".join(pick.choices("abcdefghijklmnop", k=pick.randint(3, 30))) for _ in range(16)]
+    texts = [" ".join(p for p in pool if p in some) for some in (pick.sample(pool, 12) for _ in range(90))] + [" ".join(pick.sample(pool, 5)) for _ in range(60)]
+    rows = list(enumerate(texts))
+    expected = _linked_sets(rows)
+    assert 20 < sum(i != least for i, _, least in expected) < 120
+    linked = similarity_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, linked.collect())) == expected
+
+
+def test_blocks_hold_neighbouring_ids_and_send_no_more_rows_in_a_larger_table(spark):
+    for n in (200, 1600):
+        docs = spark.range(n).select((F.col("id") * 7).alias("doc_id"), F.lit("x" * 50).alias("text"))
+        dealt = blocks.in_blocks(docs, block_bytes=500, fan_bits=2)
+        limits = dealt.rows.groupBy("block").agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).orderBy("block").collect()
+        assert dealt.slice_bits == 2  # rows for each block: four
+        assert n / 10 * 0.9 <= len(limits) <= dealt.count and max(x[3] for x in limits) <= 20
+        assert all(a[2] < b[1] for a, b in zip(limits, limits[1:]))
+
+
 def test_benchmark_text(spark, docs, rows, empty):
     texts = [rows[3][1].upper() + "!", " ".join(rows[20][1].split()[5:25]), "one two", "", None, rows[3][1]]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
