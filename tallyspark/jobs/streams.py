@@ -1,9 +1,9 @@
 """Streaming jobs over the Parquet tables of a folder.
 
-Each job streams one table with the file source (one file per micro-batch), runs until the
-available data is processed, and returns the maintained result. Checkpoint and output go to
-``work_dir``, by default a fresh folder under the shared folder (``spark.checkpoint.dir``);
-running a job again with the same ``work_dir`` resumes it.
+Each job streams one table with the file source, runs until the available data is processed,
+and returns the maintained result. Checkpoint and output go to ``work_dir``, by default a fresh
+folder under the shared folder (``spark.checkpoint.dir``); running a job again with the same
+``work_dir`` resumes it.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from tallyspark.session import new_run_dir
 from tallyspark.sources.tables import stream_table
 from tallyspark.streaming import ingest, overdue, totals, windows
 
+BATCH_BYTES = 1 << 30
+
 
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     base = (work_dir or new_run_dir(spark, name)).rstrip("/")
     return f"{base}/output", f"{base}/checkpoint"
 
 
+def _arriving(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
+    """The table as a stream in batches of ``files_per_batch`` files, or else of ``BATCH_BYTES``. A
+    batch has a cost of its own, so their number should follow the data and not its files."""
+    return stream_table(spark, tables_dir, table, files_per_batch, None if files_per_batch else BATCH_BYTES)
+
+
 def streaming_state_casualties(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                files_per_batch: int = 1) -> DataFrame:
     """Running casualty totals per state (as written) over the incident report stream."""
@@ -77,10 +85,10 @@ def upsert_incident_reports(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def incremental_incident_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                files_per_batch: int = 1) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Ingests incident feed lines exactly once; returns the records table."""
     out, ck = _dirs(spark, "incremental_incident_ingest", work_dir)
-    ingest.run_feed_ingest(stream_table(spark, tables_dir, "incident_lines", files_per_batch), out, ck)
+    ingest.run_feed_ingest(_arriving(spark, tables_dir, "incident_lines", files_per_batch), out, ck)
     return ingest.ingested_records(spark, out)
 
 

@@ -46,8 +46,10 @@ def stream_table(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming DataFrame over the table, stored as one Parquet file or as a folder of parts.
+    A micro-batch may be limited by its number of files or by their size, not both.
 
     The schema is the declared one, or else the table's own. A table without any file raises
     an error instead of giving an empty stream."""
@@ -55,6 +57,8 @@ def stream_table(
     reader = spark.readStream.schema(TABLE_SCHEMAS.get(name) or found)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     # The file source takes a single file only where a pattern matches it.
     return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
 

@@ -38,11 +38,15 @@ def ingest_feed_batch(lines: DataFrame, batch_id: int, output_dir: str) -> None:
     A line is known by its file name and line number: one that an earlier batch has ingested is
     skipped, and copies within the batch are written once. A feed file may therefore arrive in
     several batches, or again. The check reads only batches with a smaller id, so replaying
-    this batch gives the same result.
+    this batch gives the same result. Of these it needs the names that the batch may hold, so
+    Parquet skips the earlier lines when file names go up with time.
     """
     spark = lines.sparkSession
     paths = _ingest_paths(output_dir)
     seen = spark.read.parquet(paths["lines"]).where(F.col(BATCH_COLUMN) < batch_id)
+    if batch_id > 0:
+        first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+        seen = seen.where(F.col("file_name").between(first, last))
     fresh = lines.dropDuplicates(["file_name", "line_no"]).join(
         seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"
     )
