@@ -56,12 +56,12 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def streaming_hourly_report_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                   files_per_batch: int = 1) -> DataFrame:
+                                   files_per_batch: int | None = None) -> DataFrame:
     """Reports and casualties per hour of arrival. An hour closes, and is appended to the table
     ``<work_dir>/output/closed``, once a report has arrived an hour after its end; the result
     also holds the hours still open. No report is dropped, however the table is cut into files."""
     out, ck = _dirs(spark, "streaming_hourly_report_counts", work_dir)
-    windows.run_window_query(windows.hourly_reports(stream_table(spark, tables_dir, "incidents", files_per_batch)), out, ck)
+    windows.run_window_query(windows.hourly_reports(_arriving(spark, tables_dir, "incidents", files_per_batch)), out, ck)
     return windows.current_windows(spark, out, "window_start").drop("closed")
 
 

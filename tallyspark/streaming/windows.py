@@ -9,16 +9,19 @@ report is late follows from its own times.
 Each batch writes the totals that it changed under ``<output>/totals`` and appends the windows
 that it closed under ``<output>/closed``. With reports in order of arrival, every window is
 appended once; if one gets further reports after that, it is appended again with its new total.
+What still waits to close is kept under ``<output>/waiting``, from where the next batch starts, so
+that a batch never reads all earlier ones.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.numbers import casualties, casualties_or_zero
-from tallyspark.streaming.sinks import compact_latest, init_table, read_appended, read_latest, start_query, write_batch
+from tallyspark.streaming.sinks import batch_path, compact_latest, init_table, read_appended, read_latest, start_query, write_batch
 
 
 def hourly_reports(incidents: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -60,18 +63,29 @@ def _clock(totals: DataFrame):
     return totals.agg(F.max(F.unix_micros("latest_report"))).first()[0] or 0
 
 
+def _left_waiting(spark: SparkSession, output_dir: str, key: str, batch_id: int) -> DataFrame:
+    """The windows that the batch before ``batch_id`` left open, and the one with its latest report.
+    A first batch has none before it, and older tables keep none: these start from the totals."""
+    try:
+        return spark.read.parquet(batch_path(f"{output_dir}/waiting", batch_id - 1))
+    except AnalysisException:
+        return read_latest(spark, f"{output_dir}/totals", [key], before=batch_id)
+
+
 def update_windows(changed: DataFrame, batch_id: int, output_dir: str) -> None:
     """Stores the totals that one micro-batch changed and appends the windows that it closed.
     It looks only at earlier batches, so replaying the batch gives the same."""
     spark, key = changed.sparkSession, changed.columns[0]
     write_batch(changed, f"{output_dir}/totals", batch_id)
-    changed = spark.read.parquet(f"{output_dir}/totals/batch_id={batch_id}")
-    earlier = read_latest(spark, f"{output_dir}/totals", [key], before=batch_id)
+    changed = spark.read.parquet(batch_path(f"{output_dir}/totals", batch_id))
+    earlier = _left_waiting(spark, output_dir, key, batch_id)
     before = _clock(earlier)
     now = max(before, _clock(changed))
     closes = F.unix_micros("closes_at")
-    waiting = earlier.where(closes > before).join(changed.select(key), key, "left_anti")
-    write_batch(changed.unionByName(waiting).where(closes <= now), f"{output_dir}/closed", batch_id)
+    others = earlier.join(changed.select(key), key, "left_anti")
+    write_batch(changed.unionByName(others.where(closes > before)).where(closes <= now), f"{output_dir}/closed", batch_id)
+    left = (closes > now) | (F.unix_micros("latest_report") == now)
+    write_batch(changed.unionByName(others).where(left), f"{output_dir}/waiting", batch_id)
 
 
 def run_window_query(windowed: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
