@@ -47,10 +47,10 @@ def streaming_night_color_counts(spark: SparkSession, tables_dir: str, work_dir:
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Running cleaned word counts over the stream of text lines."""
     out, ck = _dirs(spark, "streaming_word_count", work_dir)
-    source = stream_table(spark, tables_dir, "text_lines", files_per_batch)
+    source = _arriving(spark, tables_dir, "text_lines", files_per_batch)
     totals.run_update_query(totals.clean_word_running_counts(source), out, ck)
     return totals.current_totals(spark, out, ["word"], ["word", "n"])
 

@@ -19,6 +19,7 @@ HOURS = [dt.datetime(2016, 1, 5, hour, tzinfo=dt.timezone.utc) for hour in (1, 2
 ROWS = {
     "incident_lines": [(f"{i},2016-01-0{i},Ohio,Akron,1 Main St,{i},2,41.1,-81.5", f"feed_{i}.csv", 0) for i in range(1, 4)],
     "incidents": [(i, "2016-01-04", "Ohio", None, None, i, 2, None, None, None, None, hour) for i, hour in enumerate(HOURS)],
+    "text_lines": [(i, 0, f"one line, {i}") for i in range(3)],
 }
 
 
@@ -26,6 +27,7 @@ ROWS = {
     (streams.incremental_incident_ingest, "incident_lines", "/records",
      [(f"feed_{i}.csv", 0, f"2016-01-0{i}", "Ohio", i, 2) for i in range(1, 4)]),
     (streams.streaming_hourly_report_counts, "incidents", "/totals", [(hour.astimezone().replace(tzinfo=None), 1, i + 2) for i, hour in enumerate(HOURS)]),
+    (streams.streaming_word_count, "text_lines", "", [("one", 3), ("line", 3), ("0", 1), ("1", 1), ("2", 1)]),
 ])
 def test_small_files_share_a_batch(spark, tmp_path, job, table, written, expected):
     for row in ROWS[table]:
