@@ -29,10 +29,10 @@ def _arriving(spark: SparkSession, tables_dir: str, table: str, files_per_batch:
 
 
 def streaming_state_casualties(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Running casualty totals per state (as written) over the incident report stream."""
     out, ck = _dirs(spark, "streaming_state_casualties", work_dir)
-    source = stream_table(spark, tables_dir, "incidents", files_per_batch)
+    source = _arriving(spark, tables_dir, "incidents", files_per_batch)
     totals.run_update_query(totals.state_casualty_totals(source), out, ck)
     return totals.current_totals(spark, out, ["state"], ["state", "casualties"])
 
@@ -75,11 +75,11 @@ def streaming_daily_casualties_watermark(spark: SparkSession, tables_dir: str, w
 
 
 def upsert_incident_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Streams incident reports into the table keyed by incident_id; returns the table. Each run
     ends with a snapshot of one row per incident, on which the next run builds."""
     out, ck = _dirs(spark, "upsert_incident_reports", work_dir)
-    ingest.run_report_upsert(stream_table(spark, tables_dir, "incidents", files_per_batch), out, ck)
+    ingest.run_report_upsert(_arriving(spark, tables_dir, "incidents", files_per_batch), out, ck)
     ingest.compact_report_table(spark, out)
     return ingest.read_report_table(spark, out)
 

@@ -28,6 +28,8 @@ ROWS = {
      [(f"feed_{i}.csv", 0, f"2016-01-0{i}", "Ohio", i, 2) for i in range(1, 4)]),
     (streams.streaming_hourly_report_counts, "incidents", "/totals", [(hour.astimezone().replace(tzinfo=None), 1, i + 2) for i, hour in enumerate(HOURS)]),
     (streams.streaming_word_count, "text_lines", "", [("one", 3), ("line", 3), ("0", 1), ("1", 1), ("2", 1)]),
+    (streams.streaming_state_casualties, "incidents", "", [("Ohio", 9)]),
+    (streams.upsert_incident_reports, "incidents", "", [(*row[:-1], row[-1].astimezone().replace(tzinfo=None)) for row in ROWS["incidents"]]),
 ])
 def test_small_files_share_a_batch(spark, tmp_path, job, table, written, expected):
     for row in ROWS[table]:
