@@ -66,11 +66,11 @@ def streaming_hourly_report_counts(spark: SparkSession, tables_dir: str, work_di
 
 
 def streaming_daily_casualties_watermark(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                         lateness: str = "30 days", files_per_batch: int = 1) -> DataFrame:
+                                         lateness: str = "30 days", files_per_batch: int | None = None) -> DataFrame:
     """(day, reports, casualties, late_reports, closed): casualties per incident day. A day closes
     ``lateness`` after its end; reports that arrive later are only counted as late."""
     out, ck = _dirs(spark, "streaming_daily_casualties_watermark", work_dir)
-    windows.run_window_query(windows.daily_casualties(stream_table(spark, tables_dir, "incidents", files_per_batch), lateness), out, ck)
+    windows.run_window_query(windows.daily_casualties(_arriving(spark, tables_dir, "incidents", files_per_batch), lateness), out, ck)
     return windows.current_windows(spark, out, "day")
 
 

@@ -30,6 +30,7 @@ ROWS = {
     (streams.streaming_word_count, "text_lines", "", [("one", 3), ("line", 3), ("0", 1), ("1", 1), ("2", 1)]),
     (streams.streaming_state_casualties, "incidents", "", [("Ohio", 9)]),
     (streams.upsert_incident_reports, "incidents", "", [(*row[:-1], row[-1].astimezone().replace(tzinfo=None)) for row in ROWS["incidents"]]),
+    (streams.streaming_daily_casualties_watermark, "incidents", "/totals", [(dt.date(2016, 1, 4), 3, 9, 0, False)]),
 ])
 def test_small_files_share_a_batch(spark, tmp_path, job, table, written, expected):
     for row in ROWS[table]:
