@@ -38,10 +38,10 @@ def streaming_state_casualties(spark: SparkSession, tables_dir: str, work_dir: s
 
 
 def streaming_night_color_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Running night accident counts per color, with the total, over the accident stream."""
     out, ck = _dirs(spark, "streaming_night_color_counts", work_dir)
-    source = stream_table(spark, tables_dir, "accidents", files_per_batch)
+    source = _arriving(spark, tables_dir, "accidents", files_per_batch)
     totals.run_update_query(totals.night_color_running_counts(source), out, ck)
     return totals.current_totals(spark, out, ["color", "is_total"], ["color", "n", "is_total"])
 

@@ -20,6 +20,7 @@ ROWS = {
     "incident_lines": [(f"{i},2016-01-0{i},Ohio,Akron,1 Main St,{i},2,41.1,-81.5", f"feed_{i}.csv", 0) for i in range(1, 4)],
     "incidents": [(i, "2016-01-04", "Ohio", None, None, i, 2, None, None, None, None, hour) for i, hour in enumerate(HOURS)],
     "text_lines": [(i, 0, f"one line, {i}") for i in range(3)],
+    "accidents": [(i, "23:10:00", "2016-01-04", None, None, None, None, "Red", 0, hour) for i, hour in enumerate(HOURS)],
 }
 
 
@@ -31,6 +32,7 @@ ROWS = {
     (streams.streaming_state_casualties, "incidents", "", [("Ohio", 9)]),
     (streams.upsert_incident_reports, "incidents", "", [(*row[:-1], row[-1].astimezone().replace(tzinfo=None)) for row in ROWS["incidents"]]),
     (streams.streaming_daily_casualties_watermark, "incidents", "/totals", [(dt.date(2016, 1, 4), 3, 9, 0, False)]),
+    (streams.streaming_night_color_counts, "accidents", "", [("Red", 3, False), ("total", 3, True)]),
 ])
 def test_small_files_share_a_batch(spark, tmp_path, job, table, written, expected):
     for row in ROWS[table]:
