@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import random
 
-from tallyspark.plans.near_repeats import near_repeat_incidents
+from tallyspark.plans.near_repeats import near_repeat_incidents, within_reach
 from tests.rows import assert_same_rows
 
 SCHEMA = "incident_id long, incident_date string, latitude double, longitude double, reported_at timestamp"
@@ -66,3 +66,13 @@ def test_crowded_cell_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_incidents_are_sent_to_few_cells(spark):
+    pick, width, rows = random.Random(3), 5 / 6371, []
+    for i in range(2000):
+        lat, lon = math.asin(pick.uniform(-1, 1)), pick.uniform(-math.pi, math.pi)
+        rows.append((START + dt.timedelta(i % 60), 1, math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)))
+    spots = spark.createDataFrame(rows, "incident_date date, n long, x double, y double, z double")
+    copies = within_reach(spots, width, 14)
+    assert copies.distinct().count() == copies.count() < 12 * len(rows)
